@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 
 def _decoded(spark, rows):
     schema = "device_id decimal(20,0), tag decimal(20,0), event_ts timestamp, value double, received_at timestamp"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame([(Decimal(d), Decimal(t), *rest) for d, t, *rest in rows], schema)
 
 
 def test_decode_rejects_and_defaults(spark):
