@@ -36,12 +36,13 @@ def _norm(v, digits: int):
         return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        # Structs and maps both compare as their sorted (key, value) pairs.
+        return tuple(sorted(((k, _norm(x, digits)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bool):
         return v
     return v
