@@ -62,6 +62,19 @@ def scan_trailing_days(raw: DataFrame, as_of: str, days: int, day_col: str = "da
     return raw.where(F.col(day_col).isin(day_keys(as_of, days)))
 
 
+def scan_tiered(archive: DataFrame, live: DataFrame, cutover: str, as_of: str, days: int) -> DataFrame:
+    """The trailing window (as_of - days, as_of] read across an archive table and a live table.
+
+    Days before ``cutover`` come from the archive (which has no ``minute``; its rows get minute '-1'), the rest from
+    the live table. The window never extends past ``as_of``. Both sides are pruned to their own day lists.
+    """
+    cut = cutover.replace("-", "")
+    keys = day_keys(as_of, days)
+    old = archive.where(F.col("day").isin([k for k in keys if k < cut])).withColumn("minute", F.lit("-1"))
+    new = live.where(F.col("day").isin([k for k in keys if k >= cut]))
+    return new.unionByName(old, allowMissingColumns=True).select(*live.columns)
+
+
 def canonical_calls(raw: DataFrame) -> DataFrame:
     """Signalling records to typed call rows seen from ``phone``.
 
