@@ -51,14 +51,16 @@ def _whole_id(text: Column) -> Column:
     return F.when(text.rlike(WHOLE), text.try_cast(ID_TYPE))
 
 
-def decode_metrics(lines: DataFrame) -> Decoded:
+def decode_metrics(lines: DataFrame, extra: tuple[str, ...] = ()) -> Decoded:
     """JSON messages to typed rows; lines that are not objects or lack a whole device id, tag or time are rejected.
 
     Fields are read as text first, so a number written as a quoted string reads as that number. Missing
-    ``tagType`` and ``value`` become 0; a missing ``regionId`` is null.
+    ``tagType`` and ``value`` become 0; a missing ``regionId`` is null. ``extra`` columns of the input (such as
+    ``path`` and ``line_no``) are carried through.
     """
     j = F.from_json(F.col("line"), RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    parsed = lines.select("line", "received_at", "path", "line_no", j.alias("j"))
+    origin = ["path", "line_no"] if {"path", "line_no"} <= set(lines.columns) else []
+    parsed = lines.select("line", "received_at", *origin, *[c for c in extra if c not in origin], j.alias("j"))
     device, tag, time = _whole_id(F.col("j.deviceId")), _whole_id(F.col("j.tag")), F.col("j.time")
     epoch = F.when(time.rlike(WHOLE), time.try_cast("bigint"))
     reason = (
@@ -76,8 +78,9 @@ def decode_metrics(lines: DataFrame) -> Decoded:
         F.timestamp_seconds(epoch).alias("event_ts"),
         F.coalesce(F.col("j.value").try_cast("double"), F.lit(0.0)).alias("value"),
         "received_at",
+        *extra,
     )
-    rejects = checked.where(F.col("reason").isNotNull()).select("path", "line_no", "received_at", "line", "reason")
+    rejects = checked.where(F.col("reason").isNotNull()).select(*origin, "received_at", "line", "reason")
     return Decoded(rows, rejects)
 
 
