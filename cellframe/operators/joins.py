@@ -1,0 +1,16 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, otherwise leave the join strategy to the planner.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap and bounds what is shipped to every executor;
+    beyond the bound the join stays a shuffle join (and AQE may still choose a broadcast from runtime sizes).
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions.times import parse_leading_time
+from cellframe.operators.joins import bounded_broadcast
 from cellframe.operators.sequence import with_neighbor, with_run_number
 
 SAMPLE_COLUMNS = ["msisdn", "starttime", "endtime", "lon", "lat", "datasrc", "stationname", "stationnum"]
@@ -44,16 +45,6 @@ NAME_CHARS = 4
 TIMETABLE_NAME_CHARS = 3
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, otherwise leave the join to the planner.
-
-    The check reads at most ``max_rows + 1`` rows of a dimension table, so it is cheap and bounds what is shipped
-    to every executor.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def complete_samples(samples: DataFrame) -> DataFrame:
     """Samples whose eight fields are all present and non-empty (whitespace counts as a value)."""
     cond = None

@@ -7,14 +7,14 @@ its product strings split on spaces (and U+0001), empty tokens skipped, repeats
 fingerprint is the number of its tokens (with repeats) that occur in the fingerprint as case-sensitive substrings.
 
 Substring tests cannot be an equi-join on tokens, and a nested-loop join of fingerprints x tokens does not scale.
-Instead each distinct fingerprint is cut into its distinct substrings of length 1 to ``K`` (``K`` = 3) and joined
-on equality:
+Instead each distinct fingerprint is cut into its substrings of length 1 to ``K`` (``K`` = 3) and joined on
+equality:
 
 * a token of length <= K matches exactly when it equals one of those substrings;
 * a longer token is a candidate when its first K characters equal one of them, and is confirmed with ``contains``.
 
-Both are hash joins on a string key; no side is assumed small. Scores are computed once per distinct fingerprint
-(far fewer than records), and the best advisory is joined back to the records on the fingerprint, which AQE can
+Both are one hash join on a string key; the key set is broadcast only after a size check. Scores are computed
+once per distinct fingerprint (far fewer than records), and the best advisory is joined back to the records on the fingerprint, which AQE can
 broadcast when the fingerprint table turns out small or split when one fingerprint is hot.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.text import whole_number
 from cellframe.functions.times import day_keys, parse_plain_time
+from cellframe.operators.joins import bounded_broadcast
 
 PRODUCT_SEPARATOR = "\u0001"
 GRAM = 3
@@ -65,29 +66,32 @@ def advisory_tokens(catalogue: DataFrame) -> DataFrame:
 
 
 def _grams(fps: DataFrame, k: int) -> DataFrame:
-    """(fp, gram): the distinct substrings of length 1..k of each fingerprint."""
+    """(fp, gram): the substrings of length 1..k at every position of each fingerprint."""
+    pos = fps.select("fp", F.explode(F.sequence(F.lit(1), F.char_length("fp"))).alias("pos"))
     n = F.char_length("fp")
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    lengths = F.sequence(F.lit(1), F.lit(k))
-    pairs = F.flatten(
-        F.transform(starts, lambda s: F.transform(lengths, lambda ln: F.when(s + ln - 1 <= n, F.substring("fp", s, ln))))
-    )
-    return fps.select("fp", F.explode(pairs).alias("gram")).where(F.col("gram").isNotNull()).distinct()
+    grams = F.array(*[F.when(F.col("pos") + (ln - 1) <= n, F.substring("fp", F.col("pos"), F.lit(ln)))
+                      for ln in range(1, k + 1)])
+    return pos.select("fp", F.explode(grams).alias("gram")).where(F.col("gram").isNotNull())
+
 
+def fingerprint_scores(fps: DataFrame, tokens: DataFrame, k: int = GRAM, max_keys: int = 1_000_000) -> DataFrame:
+    """(fp, number, score) for every fingerprint and advisory with score >= 1.
 
-def fingerprint_scores(fps: DataFrame, tokens: DataFrame, k: int = GRAM) -> DataFrame:
-    """(fp, number, score) for every fingerprint and advisory with score >= 1."""
-    grams = _grams(fps.where(F.col("fp") != ""), k)
+    Each token has a join key: itself when it has at most ``k`` characters, otherwise its first ``k``. Fingerprint
+    grams are first semi-joined to the (size-checked, broadcast) key set, so only grams that can start a match
+    travel further; one join on the key then yields candidates, and long tokens are confirmed with ``contains``.
+    """
     tok = tokens.select("token").distinct().withColumn("tlen", F.char_length("token"))
-    short = tok.where(F.col("tlen") <= k).join(grams, tok["token"] == grams["gram"]).select("fp", "token")
-    long_tok = tok.where(F.col("tlen") > k).withColumn("prefix", F.substring("token", 1, k))
-    long = (
-        long_tok.join(grams, long_tok["prefix"] == grams["gram"])
-        .where(F.col("fp").contains(F.col("token")))
+    tok = tok.withColumn("key", F.when(F.col("tlen") <= k, F.col("token")).otherwise(F.substring("token", 1, k)))
+    keys = bounded_broadcast(tok.select(F.col("key").alias("gram")).distinct(), max_keys)
+    grams = _grams(fps.where(F.col("fp") != ""), k).join(keys, "gram", "left_semi")
+    cand = (
+        grams.join(tok, grams["gram"] == tok["key"])
+        .where((F.col("tlen") <= k) | F.col("fp").contains(F.col("token")))
         .select("fp", "token")
+        .distinct()
     )
-    hits = short.unionByName(long)
-    return hits.join(tokens, "token").groupBy("fp", "number").agg(F.sum("weight").alias("score"))
+    return cand.join(tokens, "token").groupBy("fp", "number").agg(F.sum("weight").alias("score"))
 
 
 def best_advisory(fps: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellframe.operators import mobility as mob
+from cellframe.session import checkpoint_root
 from cellframe.sources import files
 from cellframe.sources.tables import read_table
 
@@ -21,6 +22,16 @@ def _km(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "station_km")
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise a step that later steps read several times, cutting its lineage.
+
+    The step is written to the session's checkpoint folder (a shared folder on a cluster), so later joins read it
+    back instead of recomputing every upstream step, and a lost executor does not force a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def complete_samples(spark: SparkSession, base: str) -> DataFrame:
     return mob.complete_samples(_samples(spark, base))
 
@@ -41,30 +52,44 @@ def fast_movers(spark: SparkSession, base: str, min_kmh: float = mob.FAST_KMH) -
     return mob.fast_movers(hop_speeds(spark, base), min_kmh)
 
 
+def _cohort(spark: SparkSession, base: str) -> DataFrame:
+    samples = _stage(distinct_samples(spark, base))
+    movers = mob.fast_movers(mob.hop_speeds(mob.attach_distance(samples, _km(spark, base))))
+    return mob.cohort_samples(samples, movers)
+
+
 def cohort_samples(spark: SparkSession, base: str) -> DataFrame:
-    return mob.cohort_samples(distinct_samples(spark, base), fast_movers(spark, base))
+    return _cohort(spark, base)
+
+
+def _visits(spark: SparkSession, base: str) -> DataFrame:
+    return _stage(mob.station_visits(_stage(_cohort(spark, base))))
 
 
 def station_visits(spark: SparkSession, base: str) -> DataFrame:
-    return mob.station_visits(cohort_samples(spark, base))
+    return _visits(spark, base)
+
+
+def _classified(spark: SparkSession, base: str) -> DataFrame:
+    return _stage(mob.classify_visits(_visits(spark, base)))
 
 
 def classify_visits(spark: SparkSession, base: str) -> DataFrame:
-    return mob.classify_visits(station_visits(spark, base))
+    return _classified(spark, base)
 
 
 def split_turnarounds(spark: SparkSession, base: str) -> DataFrame:
-    return mob.split_turnarounds(classify_visits(spark, base))
+    return mob.split_turnarounds(_classified(spark, base))
 
 
 def match_timetable(spark: SparkSession, base: str) -> DataFrame:
     """Votes: one row per probe interval and train arriving or leaving within it."""
-    probes = mob.visit_probes(classify_visits(spark, base))
+    probes = mob.visit_probes(_classified(spark, base))
     return mob.match_timetable(probes, read_table(spark, base, "rail_timetable"))
 
 
 def rail_trips(spark: SparkSession, base: str) -> DataFrame:
-    classified = classify_visits(spark, base)
+    classified = _classified(spark, base)
     votes = mob.match_timetable(mob.visit_probes(classified), read_table(spark, base, "rail_timetable"))
     return mob.rail_trips(classified, votes)
 
