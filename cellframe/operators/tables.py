@@ -65,7 +65,7 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> Applied:
     changes keep all their snapshot rows. Changes with an unknown op or no key are returned as rejects.
     """
     op = F.lower(F.trim(F.col("op")))
-    valid = F.col("asset_id").isNotNull() & op.isin(*KNOWN_OPS)
+    valid = F.coalesce(F.col("asset_id").isNotNull() & op.isin(*KNOWN_OPS), F.lit(False))
     typed = changes.withColumn("norm_op", op)
     good = typed.where(valid)
     rejects = typed.where(~valid).drop("norm_op")

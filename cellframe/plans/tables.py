@@ -86,3 +86,8 @@ FROM (SELECT unnest(regexp_split_to_array(translate(line, 'ABCDEFGHIJKLMNOPQRSTU
       FROM log_lines)
 WHERE token <> '' GROUP BY token
 """
+
+REGISTRY_CHANGE_REJECTS_SQL = """
+SELECT * FROM asset_changes
+WHERE asset_id IS NULL OR coalesce(lower(trim(op)) NOT IN ('insert', 'update', 'delete'), true)
+"""
