@@ -247,11 +247,11 @@ def traffic_anomalies(flows: DataFrame, as_of: str, days: int = 7, band: str = "
     day_key = as_of.replace("-", "")
     current = _traffic_rows(flows.where(F.col("day") == day_key))
     stats = traffic_baseline(flows, as_of, days, band)
-    fallback = current.agg(F.avg("total").alias("fallback_upper")).withColumn("__k", F.lit(0))
+    # One row (the slice's mean total), keyed by the slice's day so it joins as a broadcast hash join.
+    fallback = current.groupBy("day").agg(F.avg("total").alias("fallback_upper"))
     joined = (
-        current.withColumn("__k", F.lit(0))
-        .join(F.broadcast(stats.select("hour", "upper", "lower")), "hour", "left")
-        .join(F.broadcast(fallback), "__k")
+        current.join(F.broadcast(stats.select("hour", "upper", "lower")), "hour", "left")
+        .join(F.broadcast(fallback), "day")
     )
     upper = F.coalesce(F.col("upper"), F.col("fallback_upper"))
     lower = F.coalesce(F.col("lower"), F.lit(0.0))
