@@ -557,12 +557,13 @@ FOOTPRINT_FEATURES = [
 ]
 
 
-def call_features(calls: DataFrame, as_of: str, days: int) -> DataFrame:
+def call_features(calls: DataFrame, as_of: str, days: int, active: DataFrame | None = None) -> DataFrame:
     """One wide feature row per active mobile subscriber: 63 outgoing, 12 incoming and 11 footprint columns.
 
     ``calls`` are canonical rows already restricted to the window. A subscriber appears when the number is mobile,
-    was active on ``as_of`` and made at least one outgoing call in the window. Every block is an aggregate keyed on
-    phone, so the joins below run on co-partitioned inputs.
+    was active on ``as_of`` and made at least one outgoing call in the window. ``active`` may be given (for example
+    from a scan pruned to the as-of day); by default it is derived from ``calls``. Every block is an aggregate
+    keyed on phone, so the joins below run on co-partitioned inputs.
     """
     out_calls = calls.where(F.col("direction") == "out")
     prof = peer_profile(calls, counters=_outcome_counters())
@@ -591,9 +592,9 @@ def call_features(calls: DataFrame, as_of: str, days: int) -> DataFrame:
         F.col("dura_m_sum").alias("called_dura_m_sum"),
         F.col("dura_f_sum").alias("called_dura_f_sum"),
     )
+    active = active if active is not None else active_subscribers(calls, as_of)
     joined = (
-        active_subscribers(calls, as_of)
-        .join(out, "phone")
+        active.join(out, "phone")
         .join(rapid_redials(out_calls), "phone", "left")
         .join(daily_activity(out_calls, days), "phone", "left")
         .join(footprint_and_usual(calls), "phone", "left")

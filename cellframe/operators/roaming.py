@@ -96,12 +96,13 @@ ROAMING_PLACES = {"vcell": "cell", "vcellular": "cellularflag", "vlac": "lac", "
 
 
 def roaming_features(calls: DataFrame, as_of: str, days: int,
-                     provinces: tuple[str, ...] = HIGH_RISK_PROVINCES) -> DataFrame:
+                     provinces: tuple[str, ...] = HIGH_RISK_PROVINCES, active: DataFrame | None = None) -> DataFrame:
     """One wide feature row per active subscriber from canonical roaming rows of the window.
 
     Blocks: outgoing volume, peer class mix and diversity, calls per place, destination cities, daily rhythm;
     incoming volume and class mix; footprint (distinct places with null counted, usual device and city) and
-    watchlist hits; then called_per_call. Undefined ratios are NULL.
+    watchlist hits; then called_per_call. Undefined ratios are NULL. ``active`` (the subscribers seen on ``as_of``)
+    may come from a scan pruned to that day; by default it is derived from ``calls``.
     """
     out_calls = calls.where(F.col("direction") == "out")
     b = short_call_buckets(F.col("duration_s"), 2, 10, zero_is_short=True)
@@ -143,9 +144,9 @@ def roaming_features(calls: DataFrame, as_of: str, days: int,
         "com_imei",
         "com_vcity",
     )
+    active = active if active is not None else active_subscribers(calls, as_of)
     joined = (
-        active_subscribers(calls, as_of)
-        .join(out, "phone")
+        active.join(out, "phone")
         .join(destination_cities(out_calls), "phone", "left")
         .join(daily_activity(out_calls, days), "phone", "left")
         .join(places, "phone", "left")

@@ -295,7 +295,8 @@ def rapid_redials(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
 
 def subscriber_call_features(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
     """The daily wide feature export: one row per active mobile subscriber (88 columns)."""
-    return ops.call_features(_window_calls(spark, base, as_of, days), as_of, days)
+    active = ops.active_subscribers(_window_calls(spark, base, as_of, 1), as_of)
+    return ops.call_features(_window_calls(spark, base, as_of, days), as_of, days, active)
 
 
 def daily_feature_backfill(
@@ -405,4 +406,5 @@ def watchlist_hits(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
 
 def roaming_call_features(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
     """The daily roaming feature export: one wide row per active subscriber."""
-    return rops.roaming_features(_roaming_window(spark, base, as_of, days), as_of, days)
+    active = ops.active_subscribers(_roaming_window(spark, base, as_of, 1), as_of)
+    return rops.roaming_features(_roaming_window(spark, base, as_of, days), as_of, days, active=active)
