@@ -93,15 +93,14 @@ IPS_FIELDS = [
 ]
 
 
-def parse_delimited_lines(lines: DataFrame, names: list[str], sep: str, partition: str) -> Parsed:
-    """Lines with exactly ``len(names)`` fields to columns (text kept, empty as ''); ``partition`` from received_at."""
+def parse_delimited_lines(lines: DataFrame, names: list[str], sep: str, partition: str | None) -> Parsed:
+    """Lines with exactly ``len(names)`` fields to columns (text kept, empty as ''); ``partition`` (yyyyMMdd) from
+    received_at when given."""
     f = _fields(F.col("line"), sep)
     with_f = lines.withColumn("__f", f)
     ok = F.size("__f") == len(names)
-    rows = with_f.where(ok).select(
-        *[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(names)],
-        F.date_format("received_at", "yyyyMMdd").alias(partition),
-    )
+    part = [F.date_format("received_at", "yyyyMMdd").alias(partition)] if partition else []
+    rows = with_f.where(ok).select(*[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(names)], *part)
     return Parsed(rows, _reject(with_f, ok, f"not {len(names)} fields"))
 
 
@@ -116,16 +115,61 @@ def parse_ips(lines: DataFrame) -> Parsed:
     return parse_delimited_lines(lines, IPS_FIELDS, "\t", "pt_d")
 
 
+# Layouts of the delimited device feeds: field separator, partition column (None when the table has none) and the
+# column names in file order, as the devices write them.
+DEVICE_FEEDS: dict[str, tuple[str, str | None, list[str]]] = {
+    "ips": ("\t", "pt_d", IPS_FIELDS),
+    "ips_combined": ("\t", "day", [
+        "time", "report_equipment", "attack_means", "event_name", "source_address", "source_port",
+        "destination_address", "destination_port", "action", "rule_number", "events_number", "agreement_summary",
+        "popularity", "degree_of_danger", "service_type", "network_interface", "vlan_id", "source_mac",
+        "destination_mac"]),
+    "network_intrusion": ("\t", "pt_d", [
+        "time", "report_equipment", "attack_means", "event_name", "events_number", "source_ip", "source_interfance",
+        "destination_ip", "destination_interfance", "agreement_summary"]),
+    "application_firewall": ("\t", "pt_d", [
+        "time", "types", "protocol", "method", "url", "source_area", "source_ip", "source_ip_local", "source_port",
+        "destination_area", "destination_ip", "destination_port", "rule_id_number", "reply_status_code",
+        "match_policy_name", "description", "severity_level", "action", "hazard_statement"]),
+    "network_equipment": ("\t", "pt_d", [
+        "time", "source_ip", "attack_type", "source_interface", "attack_packets", "vpn", "times", "reason",
+        "local_interface", "local_mac", "local_vlan", "local_ce_vlan", "receive_interface", "receive_mac",
+        "receive_vlan", "receive_ce_vlan", "ip_conflict_type"]),
+    "nat_sessions": (",", None, [
+        "source_address", "ipv4", "ipv6", "source_port", "destination_address", "destination_port",
+        "nat_source_address", "nat_source_port", "end_time", "elapsed_time"]),
+    "isakmp_vpn": ("\t", "pt_d", [
+        "time", "exchange_type", "isakmp_version", "flags", "cookies", "message_id", "packet_length", "payloads",
+        "payload_data_length", "doi", "ip", "protocol_id", "spi_size", "transform_id", "encryption_algorithm",
+        "hash_algorithm", "authentication_method", "group_description", "life_type", "life_duration", "vendor_id",
+        "description"]),
+    "isakmp_vpn_csv": (",", None, [
+        "times", "exchange_type", "isakmp_version", "flags", "cookies", "message_id", "packet_length", "payloads",
+        "payload_data_length", "doi", "ip", "protocol_id", "spi_size", "transform_id", "encryption_algorithm",
+        "hash_algorithm", "authentication_method", "group_description", "life_type", "life_duration",
+        "notification", "vendor_id", "description"]),
+    "ike_failures": ("\t", "pt_d", [
+        "time", "ike_p1_sa_establish_fail", "reason", "sa_information", "role", "local_ip", "local_id_type",
+        "local_id", "local_port", "retransmissions", "remote_ip", "remote_id_type", "remote_id", "remote_port",
+        "received_retransmissions", "inside_vpn_instance", "outside_vpn_instance", "initiator_cookie",
+        "responder_cookie", "connection_id", "tunnel_id", "ike_profile_name"]),
+    "ssl_vpn": ("\t", None, [
+        "time", "sem_id", "ip_source", "port", "url", "language", "ea_port", "login_mode", "app_count",
+        "remote_app_count"]),
+}
+
+
+def load_device_feed(lines: DataFrame, feed: str) -> Parsed:
+    """Delimited lines of one device feed to its declared columns; lines of the wrong width are rejects."""
+    sep, partition, names = DEVICE_FEEDS[feed]
+    return parse_delimited_lines(lines, names, sep, partition)
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Multi-line IKE negotiation failures
 # ---------------------------------------------------------------------------------------------------------------
 
-IKE_LABELS = [
-    "time", "ike_p1_sa_establish_fail", "reason", "sa_information", "role", "local_ip", "local_id_type", "local_id",
-    "local_port", "retransmissions", "remote_ip", "remote_id_type", "remote_id", "remote_port",
-    "received_retransmissions", "inside_vpn_instance", "outside_vpn_instance", "initiator_cookie",
-    "responder_cookie", "connection_id", "tunnel_id", "ike_profile_name",
-]
+IKE_LABELS = DEVICE_FEEDS["ike_failures"][2]
 IKE_TIME_FORMAT = "MMM d HH:mm:ss:SSS yyyy"
 # Lines per bucket when numbering blocks; any value gives the same blocks, it only bounds per-task work.
 IKE_BUCKET_LINES = 100_000

@@ -56,38 +56,53 @@ def classify_keys(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame) -> Applied:
+def apply_changes(
+    snapshot: DataFrame,
+    changes: DataFrame,
+    key: str = "asset_id",
+    payload: tuple[str, ...] = ("asset_name", "asset_type", "date"),
+) -> Applied:
     """Apply inserts, updates and deletes in (changed_at, change_id) order to a keyed snapshot.
 
     Per key the outcome depends only on the last insert-or-delete and the last insert-or-update: the key ends
     present when its last insert-or-delete is an insert, or when it has none and the snapshot has the key (an
     update of an absent key does nothing); a present key carries its last insert-or-update payload. Keys without
-    changes keep all their snapshot rows. Changes with an unknown op or no key are returned as rejects.
+    changes keep all their snapshot rows. Changes with an unknown op or no key are returned as rejects. ``key``
+    and ``payload`` name the registry's key and value columns (for example ``sys_name`` for an archive registry).
     """
     op = F.lower(F.trim(F.col("op")))
-    valid = F.coalesce(F.col("asset_id").isNotNull() & op.isin(*KNOWN_OPS), F.lit(False))
+    valid = F.coalesce(F.col(key).isNotNull() & op.isin(*KNOWN_OPS), F.lit(False))
     typed = changes.withColumn("norm_op", op)
     good = typed.where(valid)
     rejects = typed.where(~valid).drop("norm_op")
 
     is_lifecycle = F.col("norm_op").isin("insert", "delete")
     has_payload = F.col("norm_op").isin("insert", "update")
-    per_key = good.groupBy("asset_id").agg(
+    per_key = good.groupBy(key).agg(
         F.max_by(F.col("norm_op"), F.when(is_lifecycle, _change_order())).alias("last_lifecycle"),
-        F.max_by(F.struct("asset_name", "asset_type", "date"), F.when(has_payload, _change_order())).alias("payload"),
+        F.max_by(F.struct(*payload), F.when(has_payload, _change_order())).alias("payload"),
         F.count_if(has_payload).alias("payloads"),
     )
-    base = snapshot.select(*ASSET_COLUMNS).distinct()
-    in_snapshot = base.select("asset_id").distinct().withColumn("in_snapshot", F.lit(True))
-    decided = per_key.join(in_snapshot, "asset_id", "left")
+    base = snapshot.select(key, *payload).distinct()
+    in_snapshot = base.select(key).distinct().withColumn("in_snapshot", F.lit(True))
+    decided = per_key.join(in_snapshot, key, "left")
     present = F.when(F.col("last_lifecycle").isNotNull(), F.col("last_lifecycle") == "insert").otherwise(
         F.coalesce(F.col("in_snapshot"), F.lit(False)) & (F.col("payloads") > 0)
     )
-    changed = decided.where(present).select("asset_id", "payload.asset_name", "payload.asset_type", "payload.date")
-    untouched = base.join(per_key.select("asset_id"), "asset_id", "left_anti")
+    changed = decided.where(present).select(key, *[F.col(f"payload.{c}").alias(c) for c in payload])
+    untouched = base.join(per_key.select(key), key, "left_anti")
     return Applied(untouched.unionByName(changed), rejects)
 
 
+def top_per_group(df: DataFrame, keys: list[str], score: str, tie: str) -> DataFrame:
+    """Per group of ``keys``: the row with the highest ``score`` (ties to the lowest ``tie``), with ``total`` (the
+    group's score sum) and ``share`` = score / total (null when the total is 0). One aggregate, no sort per group."""
+    cols = [c for c in df.columns if c not in keys]
+    rank = F.struct((-F.col(score)).alias("__s"), F.col(tie).alias("__t"))
+    g = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), rank).alias("__top"), F.sum(score).alias("total"))
+    return g.select(*keys, "__top.*", "total").withColumn("share", F.try_divide(F.col(score), F.col("total")))
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Skew-aware counting
 # ---------------------------------------------------------------------------------------------------------------

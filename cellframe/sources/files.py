@@ -92,6 +92,20 @@ def read_delimited(
     return rows, rejects
 
 
+def read_landing_text(spark: SparkSession, path: str, whole_file: bool = False) -> DataFrame:
+    """Text files of a landing folder as ``(path, received_at, line)`` rows, ready for the log parsers.
+
+    Each line is a row, or with ``whole_file`` each file is one row (for feeds that write one record per file).
+    ``received_at`` is the file's modification time.
+    """
+    raw = spark.read.option("wholetext", whole_file).text(path)
+    return raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def export_delimited(df: DataFrame, path: str, sep: str = ",", files: int = 10) -> None:
     """Replace ``path`` with headerless delimited text in ``files`` files.
 

@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cellframe.operators import tables as tb
 from cellframe.plans import lineage as L
@@ -102,3 +103,35 @@ def test_salted_equals_plain_with_found_hot_keys(spark, sf):
     for buckets in (1, 3, 16):
         got = {(r[0], r[1]) for r in tb.salted_count(calls, "phone", None, buckets, top=5).collect()}
         assert got == plain
+
+
+def test_top_per_group_ties_to_lowest(spark):
+    df = spark.createDataFrame([("r", "G2", 2), ("r", "G1", 2), ("r", "G3", 1), ("s", "G9", 0)],
+                               "rider string, train string, votes bigint")
+    got = {r["rider"]: (r["train"], r["share"]) for r in tb.top_per_group(df, ["rider"], "votes", "train").collect()}
+    assert got == {"r": ("G1", 0.4), "s": ("G9", None)}
+
+
+def test_change_apply_with_another_key(spark):
+    snap = spark.createDataFrame([("sys-a", "1")], "sys_name string, archive_level string")
+    changes = spark.createDataFrame(
+        [(1, "update", "sys-a", "2", "2024-01-01 00:00:00"), (2, "insert", "sys-b", "3", "2024-01-01 00:00:01"),
+         (3, "DELETE ", "sys-b", None, "2024-01-01 00:00:02")],
+        "change_id bigint, op string, sys_name string, archive_level string, changed_at string",
+    ).withColumn("changed_at", F.col("changed_at").cast("timestamp"))
+    rows = tb.apply_changes(snap, changes, key="sys_name", payload=("archive_level",)).rows.collect()
+    assert [tuple(r) for r in rows] == [("sys-a", "2")]
+
+
+def test_device_feed_layouts(spark):
+    import datetime as dt
+
+    from cellframe.operators import ingest
+
+    lines = spark.createDataFrame(
+        [("p", 1, dt.datetime(2024, 1, 30), ",".join(str(i) for i in range(10))),
+         ("p", 2, dt.datetime(2024, 1, 30), "1,2")],
+        "path string, line_no bigint, received_at timestamp, line string")
+    parsed = ingest.load_device_feed(lines, "nat_sessions")
+    assert parsed.rows.columns == ingest.DEVICE_FEEDS["nat_sessions"][2]
+    assert parsed.rows.count() == 1 and parsed.rejects.count() == 1
