@@ -256,6 +256,72 @@ def metric_progressive_stream(spark: SparkSession, base: str, root: str | None =
     return spark.read.parquet(os.path.join(root, "summaries")).select("batch", *SUMMARY_COLUMNS)
 
 
+# ---------------------------------------------------------------------------------------------------------------
+# Running summaries at every n-th event (streaming)
+# ---------------------------------------------------------------------------------------------------------------
+
+EVERY_N_OUTPUT = (
+    "tag decimal(20,0), window_start timestamp, k bigint, min_value double, max_value double, sum_value double, "
+    "n_devices bigint"
+)
+EVERY_N_STATE = "k bigint, min_value double, max_value double, sum_value double, devices array<string>"
+
+
+def _every_n(n: int):
+    import pandas as pd
+
+    order = ["event_ts", "device_id", "value", "received_at"]
+
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            k, lo, hi, total, devices = state.get
+            devices = set(devices)
+        else:
+            k, lo, hi, total, devices = 0, float("inf"), float("-inf"), 0.0, set()
+        tag, window_start = key
+        out = []
+        end_ms = None
+        for pdf in batches:
+            # Rows of one micro-batch arrive unordered; take them in event order.
+            pdf = pdf.sort_values(order, kind="mergesort")
+            end_ms = int(pd.Timestamp(pdf["window_end"].iloc[0]).value // 1_000_000)
+            for value, device in zip(pdf["value"].tolist(), pdf["device_id"].astype(str).tolist()):
+                k += 1
+                lo, hi, total = min(lo, value), max(hi, value), total + value
+                devices.add(device)
+                if k % n == 0:
+                    out.append((tag, window_start, k, lo, hi, total, len(devices)))
+        state.update((k, lo, hi, total, sorted(devices)))
+        if end_ms is not None:
+            state.setTimeoutTimestamp(end_ms)
+        if out:
+            yield pd.DataFrame(out, columns=["tag", "window_start", "k", "min_value", "max_value", "sum_value",
+                                             "n_devices"])
+
+    return step
+
+
+def emit_every_n_stream(decoded: DataFrame, n: int = 50, size: str = "10 minutes") -> DataFrame:
+    """Streaming running summary of each (tag, window) at every n-th event; no purge and no firing at window end.
+
+    State per (tag, window) holds the count, min, max, sum and device set; it is dropped by an event-time timeout
+    when the watermark passes the window's end.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    w = F.window("event_ts", size)
+    rows = decoded.withWatermark("event_ts", "0 seconds").select(
+        "tag", w.start.alias("window_start"), w.end.alias("window_end"), "event_ts", "device_id", "value",
+        "received_at",
+    )
+    return rows.groupBy("tag", "window_start").applyInPandasWithState(
+        _every_n(n), EVERY_N_OUTPUT, EVERY_N_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Late rows
 # ---------------------------------------------------------------------------------------------------------------

@@ -67,3 +67,20 @@ def test_restart_from_checkpoint_adds_nothing(spark, sf):
 def test_published_envelopes_one_per_identity(spark, sf):
     env = J.publish_metrics(spark, sf)
     assert env.count() == env.select("f_data_point_id", "f_time", "f_time_type").distinct().count() > 0
+
+
+def test_every_n_stream_equals_batch_on_one_batch(spark, sf):
+    from cellframe.plans import metrics as mp
+
+    lines = J.metric_lines_stream(spark, sf)
+    stream = J.emit_every_n_stream(m.decode_metrics(lines).rows, n=2)
+    out = tempfile.mkdtemp()
+    q = (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", tempfile.mkdtemp()).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    want = mp.emit_every_n(spark, sf, n=2)
+    key = ["tag", "window_start", "k"]
+    a = sorted(map(tuple, got.select(*key, "n_devices").collect()))
+    b = sorted(map(tuple, want.select(*key, "n_devices").collect()))
+    assert a == b and len(a) > 0
