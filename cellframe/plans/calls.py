@@ -31,7 +31,7 @@ def _out(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Reference SQL building blocks
+# SQL statements of the results: building blocks
 # ---------------------------------------------------------------------------------------------------------------
 
 _CALL_TIME = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}-[0-9]{{6}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S-%f') END"

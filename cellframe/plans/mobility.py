@@ -103,7 +103,7 @@ def rail_trip_inference(spark: SparkSession, base: str, output: str | None = Non
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Reference SQL
+# The results stated in SQL
 # ---------------------------------------------------------------------------------------------------------------
 
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL AND {c} <> ''" for c in mob.SAMPLE_COLUMNS)

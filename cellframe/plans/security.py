@@ -165,7 +165,7 @@ def ssl_vpn_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Reference SQL
+# The results stated in SQL
 # ---------------------------------------------------------------------------------------------------------------
 
 _ADVISORY_CTES = """

@@ -358,11 +358,11 @@ def late_metric_drops(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Reference SQL (valid when no row arrives after its window closed, as in a single micro-batch)
+# The results stated in SQL (valid when no row arrives after its window closed, as in a single micro-batch)
 # ---------------------------------------------------------------------------------------------------------------
 
 
-def _reference_sql():
+def _results_sql():
     from cellframe.plans import metrics as mp
 
     grains = []
@@ -374,4 +374,4 @@ def _reference_sql():
 
 
 METRIC_SOURCE_SQL = "SELECT line AS value, received_at, path, line_no FROM log_lines WHERE feed = 'metrics'"
-METRIC_ROLLUP_STREAM_SQL, METRIC_ROLLUP_V1_STREAM_SQL = _reference_sql()
+METRIC_ROLLUP_STREAM_SQL, METRIC_ROLLUP_V1_STREAM_SQL = _results_sql()

@@ -1,4 +1,4 @@
-"""Call and roaming jobs against their reference SQL, plus hand-computed cases."""
+"""Call and roaming jobs against the SQL statements of their results, plus hand-computed cases."""
 
 from __future__ import annotations
 

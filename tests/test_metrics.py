@@ -1,4 +1,4 @@
-"""Metric decoding and rollups against reference SQL, plus hand cases and the cascade law."""
+"""Metric decoding and rollups against the SQL statements of their results, plus hand cases and the cascade law."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Rail-trip steps against their reference SQL, plus hand-computed cases for speeds, matching and votes."""
+"""Rail-trip steps against the SQL statements of their results, plus hand-computed cases for speeds, matching and votes."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Security jobs against their reference SQL, plus hand-computed cases and storage behaviour."""
+"""Security jobs against the SQL statements of their results, plus hand-computed cases and storage behaviour."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Registry, inventory, counting and lineage jobs: reference SQL, a brute-force walk and table laws."""
+"""Registry, inventory, counting and lineage jobs: SQL statements of their results, a brute-force walk and table laws."""
 
 from __future__ import annotations
 
