@@ -31,6 +31,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellframe.operators.joins import bounded_broadcast
 from cellframe.session import run_folder
 from cellframe.streaming import metrics as m
 
@@ -343,7 +344,8 @@ def late_rows(decoded: DataFrame, size: str = "10 minutes", bucket_hours: int =
     per_bucket = d.groupBy("bucket").agg(F.max("event_ts").alias("bucket_max"))
     w2 = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select("bucket", F.max("bucket_max").over(w2).alias("seen_before"))
-    d = d.join(F.broadcast(prior), "bucket", "left")
+    # One row per arrival bucket (hours of the feed's time span); broadcast only within a checked bound.
+    d = d.join(bounded_broadcast(prior, 1_000_000), "bucket", "left")
     watermark = F.greatest(F.col("seen_in_bucket"), F.col("seen_before"))
     return d.where(F.col("window_end") <= watermark).select(
         "tag", "device_id", "event_ts", "value", "received_at", "path", "line_no", "window_end",

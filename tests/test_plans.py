@@ -51,3 +51,8 @@ def test_scan_reads_only_needed_columns(spark, sf):
     plan = _plan(calls.call_volume(spark, sf))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "vcity" not in scan and "talklen" in scan
+
+
+def test_slice_preview_limits_rows_before_the_shuffle(spark, sf):
+    plan = _plan(JOBS["log_slice_preview"](spark, sf))
+    assert plan.count("WindowGroupLimit") >= 2, plan
