@@ -7,7 +7,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellframe.plans import metrics as MP
 from cellframe.streaming import metrics as m
