@@ -80,6 +80,22 @@ def kafka_lines(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     )
 
 
+def write_kafka(envelopes: DataFrame, servers: str, topic: str) -> None:
+    """Send envelopes to a Kafka topic, keyed by record identity so a compacted topic keeps the latest.
+
+    Works on a batch DataFrame (``foreachBatch`` passes one per micro-batch); needs the Kafka connector.
+    """
+    key = F.concat_ws(":", F.col("f_data_point_id").cast("string"), F.col("f_time").cast("string"),
+                      F.col("f_time_type").cast("string"))
+    (
+        envelopes.select(key.alias("key"), F.col("envelope").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
 def _run(query_writer, name: str) -> list:
     """Run a stream over what is available now and return its progress reports."""
     q = query_writer.trigger(availableNow=True).queryName(name).start()
