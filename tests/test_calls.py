@@ -127,3 +127,18 @@ def test_call_features_shape(spark, sf):
 def test_roaming_features_have_active_rows(spark, sf):
     rows = P.roaming_call_features(spark, sf).collect()
     assert rows and all(r["call_sum"] > 0 for r in rows)
+
+
+def test_backfill_writes_one_partition_per_day_and_reruns_in_place(spark, sf, scratch_dir):
+    import os
+
+    out = os.path.join(scratch_dir, "features")
+    first = P.daily_feature_backfill(spark, sf, start="2024-01-29", end="2024-01-30", output=out)
+    n = first.count()
+    P.daily_feature_backfill(spark, sf, start="2024-01-29", end="2024-01-30", output=out)
+    back = spark.read.parquet(out)
+    assert back.count() == n
+    assert sorted(r[0] for r in back.select(F.col("as_of").cast("string")).distinct().collect()) == [
+        "2024-01-29", "2024-01-30"]
+    single = P.subscriber_call_features(spark, sf, as_of="2024-01-30").count()
+    assert back.where("as_of = '2024-01-30'").count() == single
