@@ -492,15 +492,17 @@ def daily_activity(out_calls: DataFrame, days: int, day_col: str = "day", ts_col
     )
 
 
-def rapid_redials(out_calls: DataFrame, seconds: int = 120) -> DataFrame:
+def rapid_redials(out_calls: DataFrame, seconds: int = 120, bucket: str = "hour") -> DataFrame:
     """Outgoing calls starting less than ``seconds`` after the previous call (by start, then end) ended.
 
-    Rows without both times are left out of the pairs but still give their phone a row.
+    Rows without both times are left out of the pairs but still give their phone a row. Pairs are found per
+    (phone, ``bucket`` of the start time); a finer bucket (``minute``) bounds the work of one task further for very
+    busy numbers at the cost of a larger bucket-edge table.
     """
     timed = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
     valid = out_calls.where(timed).select("phone", "start_ts", "end_ts")
     pairs = with_neighbor(
-        valid, ["phone"], ["start_ts", "end_ts"], ["end_ts"], bucket=F.date_trunc("hour", "start_ts")
+        valid, ["phone"], ["start_ts", "end_ts"], ["end_ts"], bucket=F.date_trunc(bucket, "start_ts")
     )
     gap = F.unix_seconds("start_ts") - F.unix_seconds("prev_end_ts")
     flagged = pairs.select("phone", (gap < seconds).alias("hit"))

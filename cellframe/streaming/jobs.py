@@ -344,15 +344,16 @@ def emit_every_n_stream(decoded: DataFrame, n: int = 50, size: str = "10 minutes
 # ---------------------------------------------------------------------------------------------------------------
 
 
-def late_rows(decoded: DataFrame, size: str = "10 minutes", bucket_hours: int = 1) -> DataFrame:
+def late_rows(decoded: DataFrame, size: str = "10 minutes", bucket: str = "1 minute") -> DataFrame:
     """Rows a zero-delay watermark may drop: the end of the row's window is at or before the greatest event time
     among rows received before it (arrival order: received_at, path, line_no).
 
-    The running maximum over arrival order is computed per arrival-hour bucket and offset by the maximum of all
-    earlier buckets (a small per-bucket table), so the whole feed is never ordered in one task.
+    The running maximum over arrival order is computed per arrival bucket (one minute by default, so one task
+    orders at most a minute of arrivals) and offset by the maximum of all earlier buckets, taken from a table with
+    one row per bucket, so the whole feed is never ordered in one task.
     """
     d = decoded.withColumn("window_end", F.window("event_ts", size).end).withColumn(
-        "bucket", F.window("received_at", f"{bucket_hours} hours").start
+        "bucket", F.window("received_at", bucket).start
     )
     order = [F.col("received_at"), F.col("path"), F.col("line_no")]
     w = Window.partitionBy("bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -360,7 +361,7 @@ def late_rows(decoded: DataFrame, size: str = "10 minutes", bucket_hours: int =
     per_bucket = d.groupBy("bucket").agg(F.max("event_ts").alias("bucket_max"))
     w2 = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select("bucket", F.max("bucket_max").over(w2).alias("seen_before"))
-    # One row per arrival bucket (hours of the feed's time span); broadcast only within a checked bound.
+    # One row per arrival bucket (minutes of the feed's time span); broadcast only within a checked bound.
     d = d.join(bounded_broadcast(prior, 1_000_000), "bucket", "left")
     watermark = F.greatest(F.col("seen_in_bucket"), F.col("seen_before"))
     return d.where(F.col("window_end") <= watermark).select(

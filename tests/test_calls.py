@@ -142,3 +142,11 @@ def test_backfill_writes_one_partition_per_day_and_reruns_in_place(spark, sf, sc
         "2024-01-29", "2024-01-30"]
     single = P.subscriber_call_features(spark, sf, as_of="2024-01-30").count()
     assert back.where("as_of = '2024-01-30'").count() == single
+
+
+def test_redials_do_not_depend_on_bucket_size(spark, sf):
+    out = P._out(P._window_calls(spark, sf, P.AS_OF, P.DAYS))
+    hourly = sorted(map(tuple, ops.rapid_redials(out, bucket="hour").collect()))
+    minutely = sorted(map(tuple, ops.rapid_redials(out, bucket="minute").collect()))
+    daily = sorted(map(tuple, ops.rapid_redials(out, bucket="day").collect()))
+    assert hourly == minutely == daily
