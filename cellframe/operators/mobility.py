@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.times import parse_leading_time
 from cellframe.operators.joins import bounded_broadcast
-from cellframe.operators.sequence import with_neighbor, with_run_number
+from cellframe.operators.sequence import with_neighbor, with_value_runs
 
 SAMPLE_COLUMNS = ["msisdn", "starttime", "endtime", "lon", "lat", "datasrc", "stationname", "stationnum"]
 SAMPLE_KEY = ["msisdn", "starttime", "endtime", "lon", "lat", "stationname", "stationnum"]
@@ -114,9 +114,7 @@ def station_visits(samples: DataFrame) -> DataFrame:
         "prefix", F.substring("stationname", 1, NAME_CHARS)
     )
     keys = ["msisdn", "day"]
-    with_prev = with_neighbor(timed, keys, SAMPLE_ORDER, ["prefix"], bucket=F.hour("ts"))
-    change = F.col("prev_prefix").isNotNull() & (F.col("prev_prefix") != F.col("prefix"))
-    runs = with_run_number(with_prev, keys, SAMPLE_ORDER, change, bucket=F.hour("ts"), name="visit_no")
+    runs = with_value_runs(timed, keys, SAMPLE_ORDER, "prefix", bucket=F.hour("ts"), name="visit_no")
     inside = F.char_length("stationname") == NAME_CHARS
     order_key = F.struct(*[F.col(c) for c in SAMPLE_ORDER])
     v = runs.groupBy(*keys, "visit_no").agg(

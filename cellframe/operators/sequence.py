@@ -93,3 +93,44 @@ def with_run_number(
     keep = [F.col(f"d.{c}") for c in d.columns if c not in ("__chg", "__local", _BUCKET)]
     run = (F.lit(1) + F.col("t.__offset") + F.col("d.__local")).cast("int").alias(name)
     return joined.select(*keep, run)
+
+
+def with_value_runs(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    bucket: Column,
+    name: str = "run_no",
+) -> DataFrame:
+    """Number the runs of consecutive rows (per key, in order) that share ``value``: 1 for the first run.
+
+    One bucketed pass: within each (key, bucket) a window finds local changes; a per-bucket table of first and
+    last values and change counts gives, over the key's buckets, whether a bucket starts a new run and how many
+    runs precede it. Rows that tie on every ``order`` column must share ``value``.
+    """
+    d = df.withColumn(_BUCKET, bucket)
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(*[F.col(c) for c in order])
+    prev = F.lag(value).over(w)
+    d = d.withColumn("__chg", (prev.isNotNull() & (prev != F.col(value))).cast("int"))
+    d = d.withColumn("__local", F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    order_key = F.struct(*[F.col(c) for c in order])
+    per_bucket = d.groupBy(*keys, _BUCKET).agg(
+        F.min_by(value, order_key).alias("__first"),
+        F.max_by(value, order_key).alias("__last"),
+        F.sum("__chg").alias("__inner"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(_BUCKET)
+    prev_last = F.lag("__last").over(wb)
+    per_bucket = per_bucket.withColumn(
+        "__edge", (prev_last.isNotNull() & (prev_last != F.col("__first"))).cast("int")
+    )
+    runs_before = F.coalesce(
+        F.sum(F.col("__inner") + F.col("__edge")).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    per_bucket = per_bucket.select(*keys, _BUCKET, (runs_before + F.col("__edge")).alias("__offset"))
+    t = per_bucket.alias("t")
+    joined = d.alias("d").join(t, _null_safe_on("d", "t", [*keys, _BUCKET]), "left")
+    keep = [F.col(f"d.{c}") for c in d.columns if c not in ("__chg", "__local", _BUCKET)]
+    run = (F.lit(1) + F.col("t.__offset") + F.col("d.__local")).cast("int").alias(name)
+    return joined.select(*keep, run)

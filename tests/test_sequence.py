@@ -47,3 +47,16 @@ def test_run_numbers_equal_plain_running_sum(spark):
     a = sorted(map(tuple, got.select("ord", "run").collect()))
     b = sorted(map(tuple, want.select("ord", "run").collect()))
     assert a == b
+
+
+def test_value_runs_equal_plain_running_sum(spark):
+    from cellframe.operators.sequence import with_value_runs
+
+    df = spark.createDataFrame(_rows(13), "k string, ts timestamp, v int, s string")
+    d = df.withColumn("ord", F.monotonically_increasing_id())
+    got = with_value_runs(d, ["k"], ["ts", "ord"], "s", F.date_trunc("hour", "ts"), name="run")
+    w = Window.partitionBy("k").orderBy("ts", "ord")
+    plain = d.withColumn("p", F.lag("s").over(w)).withColumn(
+        "c", (F.col("p").isNotNull() & (F.col("p") != F.col("s"))).cast("int"))
+    want = plain.withColumn("run", (1 + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))).cast("int"))
+    assert sorted(map(tuple, got.select("ord", "run").collect())) == sorted(map(tuple, want.select("ord", "run").collect()))
