@@ -309,17 +309,27 @@ def daily_feature_backfill(
 ) -> DataFrame:
     """Feature rows for every as-of day in [start, end], tagged with ``as_of``.
 
-    Each day is its own feature plan over its own window; the union is written in one job partitioned by
-    ``as_of`` with dynamic partition overwrite, so rerunning a range replaces exactly those days.
+    The raw records of the whole span are parsed once into canonical rows and checkpointed (in the session's
+    checkpoint folder); each day's features are then computed from its window of those rows. The union is
+    written in one job partitioned by ``as_of`` with dynamic partition overwrite, so rerunning a range replaces
+    exactly those days.
     """
     import datetime as dt
 
+    from cellframe.session import checkpoint_root
+
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    span = (last - first).days + days
+    checkpoint_root(spark)
+    canon = _window_calls(spark, base, end, span).checkpoint(eager=True)
     frames = []
     day = first
     while day <= last:
         iso = day.isoformat()
-        frames.append(subscriber_call_features(spark, base, iso, days).withColumn("as_of", F.lit(iso).cast("date")))
+        window = canon.where(
+            (F.col("day") > F.date_sub(F.lit(iso).cast("date"), days)) & (F.col("day") <= F.lit(iso).cast("date"))
+        )
+        frames.append(ops.call_features(window, iso, days).withColumn("as_of", F.lit(iso).cast("date")))
         day += dt.timedelta(days=1)
     out = frames[0]
     for f in frames[1:]:

@@ -140,8 +140,9 @@ def test_backfill_writes_one_partition_per_day_and_reruns_in_place(spark, sf, sc
     assert back.count() == n
     assert sorted(r[0] for r in back.select(F.col("as_of").cast("string")).distinct().collect()) == [
         "2024-01-29", "2024-01-30"]
-    single = P.subscriber_call_features(spark, sf, as_of="2024-01-30").count()
-    assert back.where("as_of = '2024-01-30'").count() == single
+    single = P.subscriber_call_features(spark, sf, as_of="2024-01-30")
+    day = back.where("as_of = '2024-01-30'").drop("as_of").select(*single.columns)
+    assert sorted(map(tuple, day.collect()), key=repr) == sorted(map(tuple, single.collect()), key=repr)
 
 
 def test_redials_do_not_depend_on_bucket_size(spark, sf):
