@@ -192,28 +192,56 @@ def partial_summaries(decoded: DataFrame, size: str = "10 minutes") -> DataFrame
                     "devices")
 
 
-def emit_every_n(decoded: DataFrame, n: int = 50, size: str = "10 minutes") -> DataFrame:
+def emit_every_n(decoded: DataFrame, n: int = 50, size: str = "10 minutes", bucket: str = "1 minute") -> DataFrame:
     """Running summary of each (tag, window) at every n-th row, without a final firing for the remainder.
 
-    Rows are ordered by (event_ts, device_id, value, received_at). Distinct devices among the first k rows are
-    counted as a running sum of first-occurrence flags, so no set is held per row.
+    Rows are ordered by (event_ts, device_id, value, received_at). A device counts from its first row in that
+    order (a window per tag, window and device). The running count, min, max, sum and device count are computed
+    per (tag, window, ``bucket`` of event time) and offset by the totals of the earlier buckets, taken from a table
+    with one row per bucket, so no single task orders a whole window.
     """
-    order = [F.col("event_ts"), F.col("device_id"), F.col("value"), F.col("received_at")]
-    d = decoded.withColumn("window_start", F.window("event_ts", size).start)
+    d = decoded.withColumn("window_start", F.window("event_ts", size).start).withColumn(
+        "__rid", F.monotonically_increasing_id()
+    )
+    order = [F.col("event_ts"), F.col("device_id"), F.col("value"), F.col("received_at"), F.col("__rid")]
     first_seen = Window.partitionBy("tag", "window_start", "device_id").orderBy(*order)
-    d = d.withColumn("new_device", (F.row_number().over(first_seen) == 1).cast("int"))
-    running = Window.partitionBy("tag", "window_start").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    d = d.withColumn("new_device", (F.row_number().over(first_seen) == 1).cast("long"))
+    d = d.withColumn("__b", F.window("event_ts", bucket).start)
+    keys = ["tag", "window_start", "__b"]
+    local = Window.partitionBy(*keys).orderBy(*order)
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = d.select(
+        *keys,
+        F.row_number().over(local).cast("bigint").alias("local_k"),
+        F.min("value").over(upto).alias("local_min"),
+        F.max("value").over(upto).alias("local_max"),
+        F.sum("value").over(upto).alias("local_sum"),
+        F.sum("new_device").over(upto).alias("local_devices"),
+    )
+    per_bucket = d.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("bk"),
+        F.min("value").alias("bmin"),
+        F.max("value").alias("bmax"),
+        F.sum("value").alias("bsum"),
+        F.sum("new_device").alias("bdev"),
+    )
+    before = Window.partitionBy("tag", "window_start").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *keys,
+        F.coalesce(F.sum("bk").over(before), F.lit(0)).alias("pk"),
+        F.min("bmin").over(before).alias("pmin"),
+        F.max("bmax").over(before).alias("pmax"),
+        F.coalesce(F.sum("bsum").over(before), F.lit(0.0)).alias("psum"),
+        F.coalesce(F.sum("bdev").over(before), F.lit(0)).alias("pdev"),
     )
-    k = F.row_number().over(Window.partitionBy("tag", "window_start").orderBy(*order))
-    out = d.select(
+    out = rows.join(offsets, keys).select(
         "tag",
         "window_start",
-        k.cast("bigint").alias("k"),
-        F.min("value").over(running).alias("min_value"),
-        F.max("value").over(running).alias("max_value"),
-        F.sum("value").over(running).alias("sum_value"),
-        F.sum("new_device").over(running).cast("bigint").alias("n_devices"),
+        (F.col("pk") + F.col("local_k")).cast("bigint").alias("k"),
+        F.least("pmin", "local_min").alias("min_value"),
+        F.greatest("pmax", "local_max").alias("max_value"),
+        (F.col("psum") + F.col("local_sum")).alias("sum_value"),
+        (F.col("pdev") + F.col("local_devices")).cast("bigint").alias("n_devices"),
     )
     return out.where(F.col("k") % n == 0)
 

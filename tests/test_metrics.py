@@ -82,3 +82,13 @@ def test_envelopes_parse_and_carry_four_records(spark, sf):
 def test_hourly_maximum_code(spark, sf):
     rec = MP.metric_records(spark, sf).where("f_time_type = 2 and f_data_code = '7084321'")
     assert rec.count() > 0
+
+
+def test_emit_every_n_across_minute_buckets(spark):
+    t0 = dt.datetime(2024, 1, 1, 0, 0)
+    # Made-up rows: one window, rows spread over several minutes, a repeated device and negative values.
+    rows = [(i % 3, 1, t0 + dt.timedelta(seconds=37 * i), float(5 - i), t0) for i in range(14)]
+    out = m.emit_every_n(_decoded(spark, rows), n=3, bucket="1 minute").orderBy("k").collect()
+    values = [float(5 - i) for i in range(14)]
+    want = [(k, min(values[:k]), max(values[:k]), sum(values[:k]), min(k, 3)) for k in (3, 6, 9, 12)]
+    assert [(r["k"], r["min_value"], r["max_value"], r["sum_value"], r["n_devices"]) for r in out] == want
