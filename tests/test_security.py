@@ -107,3 +107,28 @@ def test_report_overwrite_clears_day(spark, sf, scratch_dir):
     spark.createDataFrame([], spark.read.parquet(os.path.join(sf, "dpi_flows.parquet")).schema).write.parquet(os.path.join(empty, "dpi_flows.parquet"))
     S.abnormal_traffic_report(spark, empty, output=out)
     assert spark.read.parquet(out).where("day = '20240130'").count() == 0
+
+
+def test_ike_blocks_hand_case(spark):
+    # Made-up negotiation-failure log: two files, dash separators of any length, a repeated label, a value with
+    # colons, an empty value and a block without any label line.
+    lines = [
+        ("a.log", 1, "time:Jan 9 08:15:00:120 2024"),
+        ("a.log", 2, "Reason: Failed to match proposal: 14."),
+        ("a.log", 3, "Reason: second value is ignored"),
+        ("a.log", 4, "Local ID:"),
+        ("a.log", 5, "--------"),
+        ("a.log", 6, "free text without a colon"),
+        ("a.log", 7, "---"),
+        ("a.log", 8, "Remote port: 500"),
+        ("b.log", 1, "Remote IP: 203.0.113.9"),
+    ]
+    df = spark.createDataFrame([(p, n, dt.datetime(2024, 1, 9), x) for p, n, x in lines],
+                               "path string, line_no bigint, received_at timestamp, line string")
+    rows = ingest.parse_ike_blocks(df).collect()
+    assert len(rows) == 3
+    first = [r for r in rows if r["reason"] is not None][0]
+    assert first["reason"] == "Failed to match proposal: 14." and first["local_id"] == ""
+    assert first["time"] == dt.datetime(2024, 1, 9, 8, 15, 0, 120000) and first["pt_d"] == "20240109"
+    assert sorted(r["remote_port"] or "" for r in rows) == ["", "", "500"]
+    assert sorted(r["remote_ip"] or "" for r in rows) == ["", "", "203.0.113.9"]
