@@ -132,3 +132,24 @@ def test_ike_blocks_hand_case(spark):
     assert first["time"] == dt.datetime(2024, 1, 9, 8, 15, 0, 120000) and first["pt_d"] == "20240109"
     assert sorted(r["remote_port"] or "" for r in rows) == ["", "", "500"]
     assert sorted(r["remote_ip"] or "" for r in rows) == ["", "", "203.0.113.9"]
+
+
+def test_ssl_vpn_hand_case(spark):
+    # Made-up gateway debug lines.
+    lines = [
+        "GW08:15:00[DB,main.c:1] sem id = 7",
+        "GW08:15:01[TUN] Visit Ip Source -> ip 192.0.2.9 port 8443 !",
+        "GW08:15:02[WEB] cookie=language=en_US; EA_port=5000; LoginMode=1; remoteAppCount=1; AppCount=3;",
+        "GW08:15:03[WEB] cookie=remoteAppCount=4;",
+        "GW08:15:04[WEB] worker restarted",
+    ]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    rows = ingest.parse_ssl_vpn(df).collect()
+    assert len(rows) == 4
+    by_time = {r["time"]: r for r in rows}
+    assert by_time["08:15:00"]["sem_id"] == "7"
+    assert (by_time["08:15:01"]["ip_source"], by_time["08:15:01"]["port"]) == ("192.0.2.9", "8443")
+    c = by_time["08:15:02"]
+    assert (c["language"], c["ea_port"], c["login_mode"], c["app_count"], c["remote_app_count"]) == (
+        "en_US", "5000", "1", "3", "1")
+    assert by_time["08:15:03"]["app_count"] is None and by_time["08:15:03"]["remote_app_count"] == "4"
