@@ -151,3 +151,29 @@ def test_redials_do_not_depend_on_bucket_size(spark, sf):
     minutely = sorted(map(tuple, ops.rapid_redials(out, bucket="minute").collect()))
     daily = sorted(map(tuple, ops.rapid_redials(out, bucket="day").collect()))
     assert hourly == minutely == daily
+
+
+def test_canonical_call_rules(spark):
+    cols = ops.RAW_CALL_COLUMNS
+    base = {c: None for c in cols}
+
+    def row(**kw):
+        r = dict(base, day="20240130", minute="0815", **kw)
+        return tuple(r[c] for c in cols)
+
+    # Made-up signalling rows.
+    raw = spark.createDataFrame([
+        row(phone="13800000001", subevttype="65536", starttime="2024-01-30 08:15:00-000001", talklen=""),
+        row(phone="NULL", subevttype="65536"),
+        row(phone="", subevttype="65538"),
+        row(phone="10010123", subevttype="65538", talklen="5"),
+        row(phone="10010123", subevttype="65536", starttime="2024-01-30 08:15:00", talklen="12x"),
+        row(phone="13800000002", subevttype="65540"),
+    ], ", ".join(f"{c} string" for c in cols))
+    got = {(r["phone"], r["direction"]): r for r in ops.canonical_calls(raw).collect()}
+    assert set(got) == {("13800000001", "out"), ("10010123", "out")}
+    first = got[("13800000001", "out")]
+    assert first["duration_ms"] == 0 and first["start_ts"] == dt.datetime(2024, 1, 30, 8, 15, 0, 1)
+    assert first["day"] == dt.date(2024, 1, 30)
+    service = got[("10010123", "out")]
+    assert service["start_ts"] is None and service["duration_ms"] == 0
