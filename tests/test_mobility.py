@@ -80,3 +80,26 @@ def test_trips_end_to_end(spark, sf):
     assert trips
     assert all(r["n_visits"] >= 2 for r in trips)
     assert all((r["train"] is None) == (r["votes"] == 0) for r in trips)
+
+
+def test_probe_cases(spark):
+    def t(h, m):
+        return dt.datetime(2024, 1, 1, h, m)
+
+    rows = [
+        # middle visit, neither end inside: arrive [ps, se] and leave [ss, pe]
+        ("r", dt.date(2024, 1, 1), 2, "甲城东站", "3", t(8, 0), t(8, 30), t(8, 5), t(8, 25), "middle", "P", "P"),
+        # transfer, neither end inside: arrive [ps, ss] (10 min) but not leave [se, pe] (30 min)
+        ("r", dt.date(2024, 1, 1), 3, "乙城西站", "4", t(9, 0), t(10, 40), t(9, 10), t(10, 10), "transfer", "P", "N"),
+        # a border name probes nothing
+        ("r", dt.date(2024, 1, 1), 4, "甲省乙省", "5", t(11, 0), t(11, 30), t(11, 5), t(11, 25), "middle", "N", "N"),
+    ]
+    got = sorted(
+        (r["visit_no"], r["event"], r["p_start"], r["p_end"], r["direction"])
+        for r in mob.visit_probes(_classified(spark, rows)).collect()
+    )
+    assert got == [
+        (2, "arrive", t(8, 0), t(8, 25), "P"),
+        (2, "leave", t(8, 5), t(8, 30), "P"),
+        (3, "arrive", t(9, 0), t(9, 10), "P"),
+    ]
