@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,12 @@ from cellframe.llm.sketch import RepeatedKeys, cell_bits, repeated_keys, text_by
 from cellframe.session import run_folder
 
 
+#: Distinct stretches of one anchor that a task compares; more are compared window by window over all tasks.
+CROWD = 2000
+#: Payload that a task compares at a time, besides the rest of its last anchor.
+GROUP_BYTES = 4 << 20
+
+
 class Elements(NamedTuple):
     """The sequence in which repeats are sought: 64-bit values of all elements and each text's bounds among them."""
 
@@ -82,8 +89,8 @@ def candidate_stretches(docs: DataFrame, method: Method) -> DataFrame:
                 first, count, digest = found.first[keep], found.count[keep], found.digest[keep]
                 text = np.searchsorted(elements.bounds, first, "right") - 1
                 fresh = np.array([not (d in seen or seen.add(d)) for d in digest.tolist()])
-                content = np.full(len(keep), None, object)
-                content[fresh] = method.content(texts, elements, first[fresh], count[fresh])
+                payloads = iter(method.content(texts, elements, first[fresh], count[fresh]))
+                content = [next(payloads) if new else None for new in fresh]
                 rows = pa.array(texts.first + text)
                 yield pa.record_batch([
                     batch.column(0).take(rows), batch.column(1).take(rows),
@@ -106,6 +113,69 @@ def distinct_stretches(stretches: DataFrame) -> DataFrame:
     )
 
 
+def repeated_covers(
+    stretches: DataFrame, width: int, hashes: Callable[[bytes], np.ndarray],
+    compare: Callable[[list[bytes], np.ndarray], list[np.ndarray]],
+) -> DataFrame:
+    """For each distinct stretch with a repeated window: anchor, digest and what those windows cover.
+
+    ``cover`` lists the covered runs as start, end, start, ... from the stretch's first element. A stretch with copies
+    is covered whole. Others are compared with those of their anchor: in a task that holds all of them, by
+    ``compare(payloads, copies)``, which returns each one's repeated windows; or, for the few anchors with more than
+    ``CROWD`` distinct stretches, by grouping window ``hashes`` over all tasks.
+    """
+    spark = stretches.sparkSession
+    path = run_folder(spark, "crowded-anchors")
+    variants = stretches.select("anchor", "digest").distinct().groupBy("anchor").count()
+    variants.where(F.col("count") > CROWD).select("anchor").write.parquet(path)
+    crowded = spark.read.parquet(path)  # its size decides how it is joined
+    distinct = distinct_stretches(stretches)
+    found = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    schema = "anchor bigint, digest bigint, cover array<int>"
+
+    def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_anchors(batches):
+            anchor, copies = (group.column(k).to_numpy() for k in ("anchor", "copies"))
+            single = np.append(True, anchor[1:] != anchor[:-1])
+            single &= np.append(single[1:], True)
+            check = ~single | (group.column("anchors").to_numpy() > 1)
+            covers = [[0, n + width - 1] if c > 1 else [] for n, c in zip(group.column("windows").to_pylist(), copies, strict=True)]
+            rows = np.flatnonzero(check)
+            for i, windows in zip(rows, compare(group.column("content").take(rows).to_pylist(), copies[rows]), strict=True):
+                if not covers[i] and len(windows):
+                    covers[i] = cover(windows, width)
+            rows = [i for i, x in enumerate(covers) if x]
+            yield pa.record_batch([
+                *(group.column(k).take(rows).combine_chunks() for k in ("anchor", "digest")),
+                pa.array([covers[i] for i in rows], pa.list_(pa.int32()))], ["anchor", "digest", "cover"])
+
+    shared = exact_windows(distinct.join(crowded, "anchor", "left_semi"), width, hashes)
+    return found.mapInArrow(by_anchor, schema).unionByName(shared)
+
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows sorted by anchor so that no anchor is cut: tables of a few MB of payload."""
+    held, size = [], 0
+    for batch in batches:
+        while len(batch):
+            anchor = batch.column("anchor").to_numpy()
+            if size > GROUP_BYTES:
+                same = int(np.searchsorted(anchor != held[-1].column("anchor")[-1].as_py(), True))
+                held.append(batch.slice(0, same))
+                if same == len(batch):
+                    break
+                yield pa.Table.from_batches(held)
+                held, size, batch = [], 0, batch.slice(same)
+                continue
+            ends = np.cumsum(pa.compute.binary_length(batch.column("content")).to_numpy())
+            take = int(np.searchsorted(ends, GROUP_BYTES - size, "right")) + 1
+            held.append(batch.slice(0, take))
+            size += int(ends[min(take, len(ends)) - 1])
+            batch = batch.slice(take)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def cover(windows: np.ndarray, width: int) -> list[int]:
     """Ends of the runs of elements that the windows starting at sorted ``windows`` cover: start, end, start, ..."""
     begin = np.flatnonzero(np.append(True, windows[1:] > windows[:-1] + width))
@@ -116,8 +186,8 @@ def cover(windows: np.ndarray, width: int) -> list[int]:
 def exact_windows(distinct: DataFrame, width: int, hashes: Callable[[bytes], np.ndarray]) -> DataFrame:
     """Group the windows of distinct stretches by content: for each stretch, what its repeated windows cover.
 
-    ``hashes`` reads the windows' hashes from a stretch's payload. Counting is a partial aggregation, and the counts
-    go back to the stretches by a join, so a window that a large part of the corpus shares fills no task.
+    Counting is a partial aggregation, and the counts go back to the stretches by a join that Spark can split, so a
+    window that a large part of the corpus shares fills no task.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,11 +204,8 @@ def exact_windows(distinct: DataFrame, width: int, hashes: Callable[[bytes], np.
     windows = distinct.select("anchor", "digest", "copies", "content").mapInArrow(
         explode, "anchor bigint, digest bigint, copies bigint, place int, window bigint")
     repeated = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).where("times > 1")
-    merged = F.udf(lambda places: cover(np.sort(np.array(places)), width), "array<int>")
-    return (
-        windows.join(repeated, ["anchor", "window"]).groupBy("anchor", "digest")
-        .agg(merged(F.collect_list("place")).alias("cover"))
-    )
+    found = windows.join(repeated.hint("rebalance"), ["anchor", "window"]).groupBy("anchor", "digest")
+    return found.agg(F.flatten(F.collect_list(F.array("place", F.col("place") + width))).alias("cover"))
 
 
 def remove_covered(

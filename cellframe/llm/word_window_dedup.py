@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellframe.llm import repeats
 from cellframe.llm.hashing import SpanHash, Texts, words_of
@@ -20,6 +19,19 @@ def _elements(texts: Texts) -> repeats.Elements:
     return repeats.Elements(words.hashes, words.bounds)
 
 
+def _window_hashes(payload: bytes) -> np.ndarray:
+    return np.frombuffer(payload, np.uint64)
+
+
+def _repeated_windows(payloads: list[bytes], copies: np.ndarray) -> list[np.ndarray]:
+    """Group the windows of some stretches exactly; equal windows are always in the same call."""
+    sizes = np.array([len(x) // 8 for x in payloads], np.int64)
+    windows = np.frombuffer(b"".join(payloads), np.uint64)
+    _, group = np.unique(windows, return_inverse=True)
+    repeated = np.bincount(group, np.repeat(copies, sizes))[group] > 1 if len(windows) else np.zeros(0, bool)
+    return [np.flatnonzero(x) for x in np.split(repeated, np.cumsum(sizes)[:-1])] if payloads else []
+
+
 def remove_repeated_windows(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, gram: int = 8
 ) -> DataFrame:
@@ -38,13 +50,7 @@ def remove_repeated_windows(
     method = repeats.Method(window, gram, 6, _elements, content)
     docs = repeats.identified(documents, id_col, text_col)
     stretches = repeats.candidate_stretches(docs, method)
-    distinct = repeats.distinct_stretches(stretches)
-    whole = F.array(F.lit(0), F.col("windows") + F.lit(window - 1))
-    copied = distinct.where("copies > 1").select("anchor", "digest", whole.alias("cover"))
-    groups = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.max("anchors").alias("m"))
-    varied = distinct.join(groups.where("n > 1 or m > 1"), "anchor", "left_semi")
-    single = repeats.exact_windows(varied, window, lambda x: np.frombuffer(x, np.uint64))
-    covers = copied.unionByName(single)
+    covers = repeats.repeated_covers(stretches, window, _window_hashes, _repeated_windows)
 
     def summary(text: bytes, spans: np.ndarray) -> tuple[int, int, str]:
         words, kept, at = text.split(), [], 0
