@@ -19,11 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellframe.llm.grouping import whole_groups
 from cellframe.llm.hashing import SpanHash, Texts, stretches_of, text_column, texts_of
 from cellframe.llm.sketch import RepeatedKeys, cell_bits, repeated_keys, text_bytes
 from cellframe.session import run_folder
@@ -31,8 +31,6 @@ from cellframe.session import run_folder
 
 #: Distinct stretches of one anchor that a task compares; more are compared window by window over all tasks.
 CROWD = 2000
-#: Payload that a task compares at a time, besides the rest of its last anchor.
-GROUP_BYTES = 4 << 20
 
 
 class Elements(NamedTuple):
@@ -134,7 +132,7 @@ def repeated_covers(
     schema = "anchor bigint, digest bigint, cover array<int>"
 
     def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _whole_anchors(batches):
+        for group in whole_groups(batches, "anchor", "content"):
             anchor, copies = (group.column(k).to_numpy() for k in ("anchor", "copies"))
             single = np.append(True, anchor[1:] != anchor[:-1])
             single &= np.append(single[1:], True)
@@ -153,29 +151,6 @@ def repeated_covers(
     return found.mapInArrow(by_anchor, schema).unionByName(shared)
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup rows sorted by anchor so that no anchor is cut: tables of a few MB of payload."""
-    held, size = [], 0
-    for batch in batches:
-        while len(batch):
-            anchor = batch.column("anchor").to_numpy()
-            if size > GROUP_BYTES:
-                same = int(np.searchsorted(anchor != held[-1].column("anchor")[-1].as_py(), True))
-                held.append(batch.slice(0, same))
-                if same == len(batch):
-                    break
-                yield pa.Table.from_batches(held)
-                held, size, batch = [], 0, batch.slice(same)
-                continue
-            ends = np.cumsum(pa.compute.binary_length(batch.column("content")).to_numpy())
-            take = int(np.searchsorted(ends, GROUP_BYTES - size, "right")) + 1
-            held.append(batch.slice(0, take))
-            size += int(ends[min(take, len(ends)) - 1])
-            batch = batch.slice(take)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def cover(windows: np.ndarray, width: int) -> list[int]:
     """Ends of the runs of elements that the windows starting at sorted ``windows`` cover: start, end, start, ..."""
     begin = np.flatnonzero(np.append(True, windows[1:] > windows[:-1] + width))
