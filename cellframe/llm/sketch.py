@@ -1,8 +1,8 @@
-"""Count-min sketch of 64-bit keys, built per partition, merged by segment and reduced to "may occur twice".
+"""Count-min sketches of 64-bit keys, built per partition and merged by segment.
 
 Each partition counts its keys in two rows of cells and ships only the cells it touched. Merging adds the counts of
-all partitions. A key may occur more than once only if both its cells count two or more, so the estimate errs upwards
-and no repeated key is lost. The driver and the executors hold one bit a cell.
+all partitions. The smaller of a key's two cells never falls short of its count, so what may repeat is never lost. The
+driver and the executors hold one bit a cell where only repetition matters, else one byte.
 """
 
 from __future__ import annotations
@@ -36,12 +36,12 @@ def cells_of(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return h >> (np.uint64(64) - half), (h & np.uint64((1 << int(half)) - 1)) | np.uint64(1 << int(half))
 
 
-def _partial(cells: np.ndarray) -> pa.RecordBatch:
-    """The touched cells of each segment; a cell counted twice or more is listed twice."""
+def _partial(cells: np.ndarray, most: int) -> pa.RecordBatch:
+    """The touched cells of each segment, each listed as often as it was counted, but ``most`` times at the most."""
     cells = np.sort(cells)
-    third = np.zeros(len(cells), bool)
-    third[2:] = cells[2:] == cells[:-2]
-    cells = cells[~third]
+    above = np.zeros(len(cells), bool)
+    above[most:] = cells[most:] == cells[:-most]
+    cells = cells[~above]
     segment = (cells >> np.uint64(SEGMENT_BITS)).astype(np.int32)
     begin = np.flatnonzero(np.append(True, segment[1:] != segment[:-1])) if len(cells) else np.zeros(0, np.int64)
     low = (cells & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.uint32)
@@ -62,8 +62,31 @@ class RepeatedKeys:
         return out
 
 
+class KeyCounts:
+    """Estimates how often keys occur, never too low, up to 255."""
+
+    def __init__(self, bits: int, counts: np.ndarray):
+        self.bits, self.counts = bits, counts
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        first, second = (self.counts[cell.astype(np.int64)] for cell in cells_of(keys, self.bits))
+        return np.minimum(first, second)
+
+
 def repeated_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> RepeatedKeys:
     """Sketch the keys that ``keys`` finds in each Arrow batch of ``df``; a key listed twice counts twice."""
+    return RepeatedKeys(bits, _merged(df, keys, bits, 2, lambda total: np.packbits(total >= 2, bitorder="little")))
+
+
+def key_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> KeyCounts:
+    """As ``repeated_keys``, with counts."""
+    return KeyCounts(bits, _merged(df, keys, bits, 255, lambda total: total.astype(np.uint8)))
+
+
+def _merged(
+    df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, most: int,
+    reduced: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -72,16 +95,16 @@ def repeated_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.nd
                 held.extend(cells_of(found, bits))
                 size += 2 * len(found)
                 if size > _FLUSH:
-                    yield _partial(np.concatenate(held))
+                    yield _partial(np.concatenate(held), most)
                     held, size = [], 0
         if size:
-            yield _partial(np.concatenate(held))
+            yield _partial(np.concatenate(held), most)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, total = None, np.zeros(1 << SEGMENT_BITS, np.uint8)
+        segment, total = None, np.zeros(1 << SEGMENT_BITS, np.int64)
 
         def flags() -> pa.RecordBatch:
-            packed = np.packbits(total >= 2, bitorder="little").tobytes()
+            packed = reduced(np.minimum(total, most)).tobytes()
             return pa.record_batch([pa.array([segment], pa.int32()), pa.array([packed], pa.binary())], ["segment", "flags"])
 
         for batch in batches:
@@ -91,10 +114,7 @@ def repeated_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.nd
                         yield flags()
                     segment = number
                     total[:] = 0
-                listed = np.frombuffer(cells.as_buffer(), np.uint32)
-                twice = listed[1:][listed[1:] == listed[:-1]]
-                total[listed] = np.minimum(total[listed] + 1, 2)
-                total[twice] = 2
+                np.add.at(total, np.frombuffer(cells.as_buffer(), np.uint32), 1)
         if segment is not None:
             yield flags()
 
@@ -104,11 +124,11 @@ def repeated_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.nd
         .sortWithinPartitions("segment")
         .mapInArrow(merge, "segment int, flags binary")
     )
-    out = np.zeros(1 << (bits - 3), np.uint8)
-    width = 1 << (SEGMENT_BITS - 3)
-    for row in merged.toLocalIterator(prefetchPartitions=False) if bits > 28 else merged.collect():
+    width = len(reduced(np.zeros(1 << SEGMENT_BITS, np.int64)))
+    out = np.zeros(width << (bits - SEGMENT_BITS), np.uint8)
+    for row in merged.toLocalIterator() if len(out) > 1 << 25 else merged.collect():
         out[row.segment * width : (row.segment + 1) * width] = np.frombuffer(row.flags, np.uint8)
-    return RepeatedKeys(bits, out)
+    return out
 
 
 def text_bytes(df: DataFrame, text: str) -> int:
