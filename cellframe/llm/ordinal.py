@@ -28,7 +28,8 @@ EPOCHS = 12
 
 
 def features(texts: Texts) -> list[np.ndarray]:
-    """Distinct features of each text: its words, their first four and five bytes and their last two, hashed."""
+    """Distinct features of each text: its words, their first four and five bytes and their last two, hashed, and
+    the magnitude of their number."""
     words = words_of(texts, lower=True)
     if not len(words.starts):
         return [np.zeros(0, np.int32)] * (len(texts.offsets) - 1)
@@ -37,7 +38,8 @@ def features(texts: Texts) -> list[np.ndarray]:
     tails = spans.of(np.maximum(words.ends - 2, words.starts), words.ends) + np.uint64(2)
     exact = np.column_stack([words.hashes, *heads, tails])
     hashed = ((exact * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
-    return [np.unique(hashed[a:b]) for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)]
+    bounds = zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)
+    return [np.append(np.unique(hashed[a:b]), np.int32((b - a).bit_length()))[: (b - a) * 5] for a, b in bounds]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
