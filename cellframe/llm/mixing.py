@@ -18,7 +18,7 @@ from cellframe.llm.hashing import text_column, texts_of
 from cellframe.sources.tables import read_table
 
 #: Documents of a source whose prefix sum one task computes, about.
-SLICE_ROWS = 20_000
+SLICE_ROWS = 2_000
 
 
 def sized(documents: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
