@@ -44,12 +44,6 @@ def parse_day(c: Column | str) -> Column:
     return F.when(c.rlike(DAY_SHAPE), F.to_date(F.try_to_timestamp(c, F.lit(DAY_FORMAT))))
 
 
-def day_window(day: Column, as_of: str, days: int) -> Column:
-    """Predicate for ``day`` in (as_of - days, as_of]; ``day`` is a date column."""
-    end = F.lit(as_of).cast("date")
-    return (day > F.date_sub(end, days)) & (day <= end)
-
-
 def day_keys(as_of: str, days: int) -> list[str]:
     """The 'yyyyMMdd' partition values of the window (as_of - days, as_of], for partition pruning."""
     import datetime as _dt

@@ -456,8 +456,9 @@ def usual_values(calls: DataFrame) -> DataFrame:
 def daily_activity(out_calls: DataFrame, days: int, day_col: str = "day", ts_col: str = "start_ts") -> DataFrame:
     """Active days and the spread of daily calls and daily working span over ``days`` days, idle days as zero.
 
-    A day's span is its last start minus its first start in hours. Deviations use the closed form
-    ``sqrt(D * sum(x^2) - sum(x)^2) / D`` so idle days need no calendar join.
+    A day's span is its last start minus its first start in hours. Deviations need no calendar
+    join: calls use ``sqrt(D * sum(x^2) - sum(x)^2) / D``, exact for counts; spans add the idle days' share to the
+    variance of the active ones, so equal spans on all days give 0.
     """
     ts = F.col(ts_col)
     per_day = out_calls.groupBy("phone", day_col).agg(
@@ -471,12 +472,13 @@ def daily_activity(out_calls: DataFrame, days: int, day_col: str = "day", ts_col
         F.max("c").alias("cmax"),
         F.min("c").alias("cmin"),
         F.sum("span").alias("wsum"),
-        F.sum(F.col("span") * F.col("span")).alias("w2"),
+        F.var_pop("span").alias("wvar"),
         F.max("span").alias("wmax"),
         F.min("span").alias("wmin"),
     )
     d = F.lit(days)
-    idle = F.col("active_days") < d
+    m = F.col("active_days")
+    idle = m < d
     return g.select(
         "phone",
         "active_days",
@@ -487,7 +489,7 @@ def daily_activity(out_calls: DataFrame, days: int, day_col: str = "day", ts_col
         F.col("wsum").alias("worktime_sum"),
         F.col("wmax").alias("worktime_max"),
         F.when(idle, F.lit(0.0)).otherwise(F.col("wmin")).alias("worktime_min"),
-        _pop_std(d, F.col("wsum"), F.col("w2")).alias("worktime_std"),
+        F.sqrt(m * (F.col("wvar") + F.pow(F.col("wsum") / m, 2) * (d - m) / d) / d).alias("worktime_std"),
         F.when(F.col("wsum") == 0, F.lit(0.0)).otherwise(F.col("total") / F.col("wsum")).alias("call_per_workhour"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellframe.operators import calls as ops
 from cellframe.operators import roaming as rops
+from cellframe.sources import files
 from cellframe.sources.tables import read_table, scan_slice as _scan_slice
 
 AS_OF = "2024-01-30"
@@ -334,11 +335,7 @@ def daily_feature_backfill(
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    if output is not None:
-        from cellframe.sources.files import overwrite_partitions
-
-        overwrite_partitions(out, output, ["as_of"])
-    return out
+    return files.store(out, "call-features", output, lambda rows, path: files.overwrite_partitions(rows, path, ["as_of"]))
 
 
 # ---------------------------------------------------------------------------------------------------------------

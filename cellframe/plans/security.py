@@ -1,6 +1,6 @@
 """Security jobs over DPI flows, asset scans, the advisory catalogue and raw device logs.
 
-Each job reads the tables under ``base``. Jobs that store a table take an optional ``output`` folder; the
+Each job reads the tables under ``base``. Jobs that store a table write to ``output``, or to a new folder under the session's checkpoint folder; the
 returned DataFrame is the stored content. ``*_SQL`` constants state the results in plain SQL for DuckDB.
 """
 
@@ -41,17 +41,13 @@ def _feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
 def flow_vulnerability_enrichment(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Every DPI flow with its best advisory; stored by (day, minute), replacing only the slices present."""
     enriched = sec.enrich_flows(_flows(spark, base), _advisories(spark, base))
-    if output is not None:
-        files.overwrite_partitions(enriched, output, ["day", "minute"])
-    return enriched
+    return files.store(enriched, "enriched-flows", output, lambda rows, path: files.overwrite_partitions(rows, path, ["day", "minute"]))
 
 
 def scan_vulnerability_enrichment(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Every asset scan result with its best advisory; stored by (day, minute), replacing only those slices."""
     enriched = sec.enrich_scans(read_table(spark, base, "asset_scans"), _advisories(spark, base))
-    if output is not None:
-        files.overwrite_partitions(enriched, output, ["day", "minute"])
-    return enriched
+    return files.store(enriched, "enriched-scans", output, lambda rows, path: files.overwrite_partitions(rows, path, ["day", "minute"]))
 
 
 def best_advisory_per_fingerprint(spark: SparkSession, base: str) -> DataFrame:
@@ -96,10 +92,8 @@ def abnormal_traffic_report(
 ) -> DataFrame:
     """Daily excess-traffic report; written over the as-of day's slice (an empty report clears it)."""
     report = sec.traffic_anomalies(_flows(spark, base), as_of, days)
-    if output is not None:
-        files.overwrite_slice(report.withColumn("day", F.lit(as_of.replace("-", ""))), output,
-                              {"day": as_of.replace("-", "")})
-    return report
+    day = {"day": as_of.replace("-", "")}
+    return files.store(report, "traffic-report", output, lambda rows, path: files.overwrite_slice(rows, path, day))
 
 
 def distinct_flows(spark: SparkSession, base: str) -> DataFrame:
@@ -119,45 +113,34 @@ def firewall_log_ingest(spark: SparkSession, base: str, output: str | None = Non
                         rejects: str | None = None) -> DataFrame:
     """Packet-filter syslog to the firewall table, appended by (pt_d, pt_h); short records set aside."""
     parsed = ingest.parse_firewall(_feed(spark, base, "firewall"))
-    if output is not None:
-        files.append_partitions(parsed.rows, output, ["pt_d", "pt_h"])
-    if rejects is not None:
-        parsed.rejects.write.mode("append").parquet(rejects)
-    return parsed.rows
+    files.store(parsed.rejects, "firewall-log-rejects", rejects, lambda rows, path: rows.write.mode("append").parquet(path))
+    return files.store(parsed.rows, "firewall-log", output, lambda rows, path: files.append_partitions(rows, path, ["pt_d", "pt_h"]))
 
 
 def firewall_block_summary(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.firewall_block_summary(firewall_log_ingest(spark, base))
+    return ingest.firewall_block_summary(ingest.parse_firewall(_feed(spark, base, "firewall")).rows)
 
 
 def dpi_file_ingest(spark: SparkSession, base: str, output: str | None = None,
                     rejects: str | None = None) -> DataFrame:
     """Raw comma-separated DPI records to flow rows, appended by day; wrong-width lines set aside."""
     parsed = ingest.parse_dpi(_feed(spark, base, "dpi"))
-    if output is not None:
-        files.append_partitions(parsed.rows, output, ["day"])
-    if rejects is not None:
-        parsed.rejects.write.mode("append").parquet(rejects)
-    return parsed.rows
+    files.store(parsed.rejects, "dpi-records-rejects", rejects, lambda rows, path: rows.write.mode("append").parquet(path))
+    return files.store(parsed.rows, "dpi-records", output, lambda rows, path: files.append_partitions(rows, path, ["day"]))
 
 
 def device_feed_load(spark: SparkSession, base: str, output: str | None = None,
                      rejects: str | None = None) -> DataFrame:
     """Intrusion-prevention lines loaded into a declared table by pt_d; wrong-width lines set aside."""
     parsed = ingest.parse_ips(_feed(spark, base, "ips"))
-    if output is not None:
-        files.append_partitions(parsed.rows, output, ["pt_d"])
-    if rejects is not None:
-        parsed.rejects.write.mode("append").parquet(rejects)
-    return parsed.rows
+    files.store(parsed.rejects, "intrusion-log-rejects", rejects, lambda rows, path: rows.write.mode("append").parquet(path))
+    return files.store(parsed.rows, "intrusion-log", output, lambda rows, path: files.append_partitions(rows, path, ["pt_d"]))
 
 
 def ike_failure_ingest(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Multi-line IKE failure blocks to one row per block, stored by pt_d."""
     rows = ingest.parse_ike_blocks(_feed(spark, base, "ike"))
-    if output is not None:
-        files.overwrite_partitions(rows, output, ["pt_d"])
-    return rows
+    return files.store(rows, "ike-failures", output, lambda found, path: files.overwrite_partitions(found, path, ["pt_d"]))
 
 
 def ssl_vpn_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -29,9 +29,8 @@ def asset_inventory_upsert(
 ) -> DataFrame:
     """The registry's current rows upserted into one hourly inventory slice; the slice is overwritten in place."""
     rows = tb.upsert_assets(_snapshot(spark, base, pt_d, pt_h), _updates(spark, base), pt_d, pt_h)
-    if output is not None:
-        files.overwrite_partitions(rows, output, ["pt_d", "pt_h"])
-    return rows
+    place = {"pt_d": pt_d, "pt_h": pt_h}
+    return files.store(rows, "asset-inventory", output, lambda found, path: files.overwrite_slice(found, path, place))
 
 
 def classify_keys(spark: SparkSession, base: str, pt_d: str = PT_D, pt_h: str = PT_H) -> DataFrame:

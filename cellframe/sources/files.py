@@ -11,11 +11,14 @@ Every reader declares its schema (no inference), and every writer states how it
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from cellframe.session import run_folder
+
 
 def _literal_pattern(sep: str) -> str:
     """A Java regular expression matching ``sep`` literally."""
@@ -29,13 +32,14 @@ def _literal_pattern(sep: str) -> str:
 
 def append_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Append rows to a table partitioned by ``by``; existing partitions and files are left untouched."""
-    df.write.mode("append").partitionBy(*by).format(fmt).save(path)
+    df.hint("rebalance", *by).write.mode("append").partitionBy(*by).format(fmt).save(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Replace the partitions present in ``df`` and keep every other partition (dynamic partition overwrite)."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .format(fmt)
@@ -53,6 +57,19 @@ def overwrite_slice(df: DataFrame, path: str, slice_values: dict[str, str], fmt:
     df.drop(*slice_values).write.mode("overwrite").format(fmt).save(folder)
 
 
+def store(df: DataFrame, name: str, output: str | None, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Compute a job's rows once, put them in place by ``write(rows, folder)`` and return them as stored.
+
+    The folder is ``output``, or a new one named after the job under the session's checkpoint folder.
+    """
+    spark = df.sparkSession
+    staged = run_folder(spark, f"{name}-rows")
+    df.write.parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    write(rows, output or run_folder(spark, name))
+    return rows
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a partitioned folder under a declared schema; partition columns keep their declared (text) type."""
     return spark.read.schema(schema).format(fmt).load(path)

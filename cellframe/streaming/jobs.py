@@ -58,9 +58,8 @@ def metric_lines_stream(spark: SparkSession, base: str, table: str = "log_lines"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path).where(F.col("feed") == feed)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base).where(F.col("feed") == feed)
+    # a pattern is resolved by the file system of the path, to the folder or to the single file
+    return reader.parquet(os.path.join(base, f"{table}.parque[t]")).where(F.col("feed") == feed)
 
 
 def kafka_lines(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -222,10 +221,6 @@ def run_rollup(
     return {"batches": len(progress), "rows_dropped_by_watermark": dropped}
 
 
-def read_latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    return latest_per_key(spark.read.parquet(folder), keys).drop("batch")
-
-
 def _summaries(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.parquet(os.path.join(root, "summaries"))
     return latest_per_key(df, ["tag", "grain", "window_start"]).select(*SUMMARY_COLUMNS)

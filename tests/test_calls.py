@@ -177,3 +177,10 @@ def test_canonical_call_rules(spark):
     assert first["day"] == dt.date(2024, 1, 30)
     service = got[("10010123", "out")]
     assert service["start_ts"] is None and service["duration_ms"] == 0
+
+
+def test_equal_working_spans_on_all_days_do_not_deviate(spark):
+    days = [f"2024-01-{d:02d}" for d in range(1, 16)]
+    rows = [("p", d, f"{d} {t}") for d in days for t in ("08:00:00", "15:18:00")]
+    calls = spark.createDataFrame(rows, "phone string, day string, start_ts string").selectExpr("phone", "date(day) day", "timestamp(start_ts) start_ts")
+    assert ops.daily_activity(calls, 15).first().worktime_std < 1e-12

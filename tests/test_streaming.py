@@ -84,3 +84,18 @@ def test_every_n_stream_equals_batch_on_one_batch(spark, sf):
     a = sorted(map(tuple, got.select(*key, "n_devices").collect()))
     b = sorted(map(tuple, want.select(*key, "n_devices").collect()))
     assert a == b and len(a) > 0
+
+
+def test_metric_lines_are_read_by_path_uri_and_single_file(spark, sf, scratch_dir):
+    table = spark.read.parquet(os.path.join(sf, "log_lines.parquet")).where("feed = 'metrics'").limit(60)
+    table.repartition(3).write.parquet(os.path.join(scratch_dir, "log_lines.parquet"))
+
+    def rows(base):
+        folder = tempfile.mkdtemp(prefix="cellframe-stream-")
+        lines = J.metric_lines_stream(spark, base)
+        lines.writeStream.trigger(availableNow=True).option("checkpointLocation", folder + "/state").start(folder + "/out").awaitTermination()
+        return spark.read.parquet(folder + "/out").count()
+
+    assert rows(scratch_dir) == rows("file://" + scratch_dir) == 60
+    whole = spark.read.parquet(os.path.join(sf, "log_lines.parquet")).where("feed = 'metrics'").count()
+    assert rows(sf) == rows("file://" + sf) == whole
