@@ -25,6 +25,7 @@ TRAINING_DOCUMENTS = 20_000
 #: Documents of the training set in which a feature must occur to count.
 LEAST_DOCUMENTS = 8
 EPOCHS = 12
+RATE = 0.1
 
 
 def features(texts: Texts) -> list[np.ndarray]:
@@ -67,7 +68,7 @@ def fit(found: list[np.ndarray], grades: np.ndarray, levels: int) -> tuple[np.nd
             used, place = np.unique(flat, return_inverse=True)
             step = np.bincount(place, (upper + lower - 1)[row]) / len(batch) - 1e-5 * weights[used]
             slopes[used] += step * step
-            weights[used] += 0.1 * step / np.sqrt(slopes[used])
+            weights[used] += RATE * step / np.sqrt(slopes[used])
             for k in range(levels - 1):
                 push = np.where(grades[batch] == k, upper * (1 - upper) / likely, 0) - np.where(grades[batch] == k + 1, lower * (1 - lower) / likely, 0)
                 cuts[k] += 0.1 * push.mean()
