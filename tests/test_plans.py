@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cellframe.plans import calls, lineage, metrics, mobility, prepare, security, tables
+from cellframe.sources import files
 
 JOBS = {
     **{n: getattr(calls, n) for n in [
@@ -29,6 +30,12 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
              "FlatMapGroupsInPandas", "MapInPandas")
 
 
+@pytest.fixture(autouse=True)
+def computed_not_stored(monkeypatch):
+    """Jobs that store their rows return the plan that computes them, not the one that reads them back."""
+    monkeypatch.setattr(files, "store", lambda df, *_: df)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
