@@ -7,15 +7,15 @@ its product strings split on spaces (and U+0001), empty tokens skipped, repeats
 fingerprint is the number of its tokens (with repeats) that occur in the fingerprint as case-sensitive substrings.
 
 Substring tests cannot be an equi-join on tokens, and a nested-loop join of fingerprints x tokens does not scale.
-Instead each distinct fingerprint is cut into its substrings of length 1 to ``K`` (``K`` = 3) and joined on
+Instead each distinct fingerprint is cut into its distinct substrings of length 1 to ``K`` (``K`` = 3) and joined on
 equality:
 
 * a token of length <= K matches exactly when it equals one of those substrings;
 * a longer token is a candidate when its first K characters equal one of them, and is confirmed with ``contains``.
 
-Both are one hash join on a string key; the key set is broadcast only after a size check. Scores are computed
-once per distinct fingerprint (far fewer than records), and the best advisory is joined back to the records on the fingerprint, which AQE can
-broadcast when the fingerprint table turns out small or split when one fingerprint is hot.
+A fingerprint's score depends only on the set of tokens it contains, and an advisory's only on its token list. So
+each distinct token set is scored once, against each distinct token list once, and the best advisory is joined back
+to the fingerprints on the set and to the records on the fingerprint. No table of fingerprints x advisories is built.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.text import whole_number
 from cellframe.functions.times import day_keys, parse_plain_time
-from cellframe.operators.joins import bounded_broadcast
 
 PRODUCT_SEPARATOR = "\u0001"
 GRAM = 3
@@ -65,43 +64,40 @@ def advisory_tokens(catalogue: DataFrame) -> DataFrame:
     return tokens.groupBy("number", "token").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def _grams(fps: DataFrame, k: int) -> DataFrame:
-    """(fp, gram): the substrings of length 1..k at every position of each fingerprint."""
-    pos = fps.select("fp", F.explode(F.sequence(F.lit(1), F.char_length("fp"))).alias("pos"))
-    n = F.char_length("fp")
-    grams = F.array(*[F.when(F.col("pos") + (ln - 1) <= n, F.substring("fp", F.col("pos"), F.lit(ln)))
-                      for ln in range(1, k + 1)])
-    return pos.select("fp", F.explode(grams).alias("gram")).where(F.col("gram").isNotNull())
+def advisory_profiles(tokens: DataFrame) -> DataFrame:
+    """(number, n, token, weight): the tokens of each distinct token list, with its lowest advisory number and the
+    number of advisories that share it."""
+    entry = F.struct("token", "weight")
+    lists = tokens.groupBy("number").agg(F.sort_array(F.collect_list(entry)).alias("profile"))
+    shared = lists.groupBy("profile").agg(F.min("number").alias("number"), F.count(F.lit(1)).alias("n"))
+    return shared.select("number", "n", F.inline("profile"))
 
 
-def fingerprint_scores(fps: DataFrame, tokens: DataFrame, k: int = GRAM, max_keys: int = 1_000_000) -> DataFrame:
-    """(fp, number, score) for every fingerprint and advisory with score >= 1.
+def matched_tokens(fps: DataFrame, tokens: DataFrame, k: int = GRAM) -> DataFrame:
+    """(fp, tokens): the sorted distinct tokens that occur in each fingerprint; those without any are left out.
 
-    Each token has a join key: itself when it has at most ``k`` characters, otherwise its first ``k``. Fingerprint
-    grams are first semi-joined to the (size-checked, broadcast) key set, so only grams that can start a match
-    travel further; one join on the key then yields candidates, and long tokens are confirmed with ``contains``.
+    Each token has one join key: itself when it has at most ``k`` characters, otherwise its first ``k``. As the
+    substrings of a fingerprint are distinct, each (fingerprint, token) pair appears once.
     """
-    tok = tokens.select("token").distinct().withColumn("tlen", F.char_length("token"))
-    tok = tok.withColumn("key", F.when(F.col("tlen") <= k, F.col("token")).otherwise(F.substring("token", 1, k)))
-    keys = bounded_broadcast(tok.select(F.col("key").alias("gram")).distinct(), max_keys)
-    grams = _grams(fps.where(F.col("fp") != ""), k).join(keys, "gram", "left_semi")
-    cand = (
-        grams.join(tok, grams["gram"] == tok["key"])
-        .where((F.col("tlen") <= k) | F.col("fp").contains(F.col("token")))
-        .select("fp", "token")
-        .distinct()
-    )
-    return cand.join(tokens, "token").groupBy("fp", "number").agg(F.sum("weight").alias("score"))
+    tok = tokens.select("token").distinct().withColumn("key", F.substring("token", 1, k))
+    starts = F.sequence(F.lit(1), F.char_length("fp"))
+    grams = F.flatten(F.transform(starts, lambda at: F.array(*[F.substring(F.col("fp"), at, F.lit(n)) for n in range(1, k + 1)])))
+    cut = fps.where(F.col("fp") != "").select("fp", F.explode(F.array_distinct(grams)).alias("key"))
+    found = cut.join(tok, "key").where(F.col("fp").contains(F.col("token")))
+    return found.groupBy("fp").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
 
 
 def best_advisory(fps: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per fingerprint: the top advisory (highest score, ties to the lowest number), its score and the total score."""
-    scores = fingerprint_scores(fps, tokens)
-    return scores.groupBy("fp").agg(
+    matched = matched_tokens(fps, tokens)
+    sets = matched.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    scores = sets.join(advisory_profiles(tokens), "token").groupBy("tokens", "number", "n").agg(F.sum("weight").alias("score"))
+    best = scores.groupBy("tokens").agg(
         F.min_by("number", F.struct((-F.col("score")).alias("s"), F.col("number").alias("n"))).alias("number"),
         F.max("score").alias("score"),
-        F.sum("score").alias("total"),
+        F.sum(F.col("score") * F.col("n")).alias("total"),
     )
+    return matched.join(best, "tokens").select("fp", "number", "score", "total")
 
 
 def best_advisory_per_fingerprint(flows: DataFrame, advisories: DataFrame) -> DataFrame:
@@ -189,21 +185,15 @@ FLOW_FINDING_COLUMNS = [
 ]
 
 
-def flow_findings(enriched: DataFrame, taskid: str, start: str, end: str, match: str = "exact") -> DataFrame:
-    """Enriched flows of one task: start and end equal (``exact``) or the flow inside [start, end] (``range``)."""
-    by_task = enriched.where(F.col("taskid") == taskid)
+def flows_of_task(flows: DataFrame, taskid: str, start: str, end: str, match: str = "exact") -> DataFrame:
+    """Flows of one task: start and end equal (``exact``) or the flow inside [start, end] (``range``)."""
+    by_task = flows.where(F.col("taskid") == taskid)
     if match == "exact":
-        kept = by_task.where((F.col("starttime") == start) & (F.col("endtime") == end))
-    elif match == "range":
+        return by_task.where((F.col("starttime") == start) & (F.col("endtime") == end))
+    if match == "range":
         s, e = parse_plain_time("starttime"), parse_plain_time("endtime")
-        kept = by_task.where((s >= F.lit(start).cast("timestamp")) & (e <= F.lit(end).cast("timestamp")))
-    else:
-        raise ValueError("match must be 'exact' or 'range'")
-    return kept.select(*FLOW_FINDING_COLUMNS)
-
-
-def scan_findings(enriched_scans: DataFrame, taskid: str) -> DataFrame:
-    return enriched_scans.where(F.col("taskid") == taskid)
+        return by_task.where((s >= F.lit(start).cast("timestamp")) & (e <= F.lit(end).cast("timestamp")))
+    raise ValueError("match must be 'exact' or 'range'")
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -59,7 +59,7 @@ def advisories_by_product(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vulnerable_flow_summary(spark: SparkSession, base: str) -> DataFrame:
-    return sec.vulnerable_flow_summary(flow_vulnerability_enrichment(spark, base))
+    return sec.vulnerable_flow_summary(sec.enrich_flows(_flows(spark, base), _advisories(spark, base)))
 
 
 def flow_findings(
@@ -70,12 +70,15 @@ def flow_findings(
     end: str = "2024-01-30 23:59:59",
     match: str = "range",
 ) -> DataFrame:
-    """Enriched flows of one task within (or exactly at) the given start and end times."""
-    return sec.flow_findings(flow_vulnerability_enrichment(spark, base), taskid, start, end, match)
+    """One task's flows within (or exactly at) the given times, with their advisories; only these flows are matched."""
+    flows = sec.flows_of_task(_flows(spark, base), taskid, start, end, match)
+    return sec.enrich_flows(flows, _advisories(spark, base)).select(*sec.FLOW_FINDING_COLUMNS)
 
 
 def scan_findings(spark: SparkSession, base: str, taskid: str = SCAN_TASK) -> DataFrame:
-    return sec.scan_findings(scan_vulnerability_enrichment(spark, base), taskid)
+    """One task's asset scan results with their advisories; only these results are matched."""
+    scans = read_table(spark, base, "asset_scans").where(F.col("taskid") == taskid)
+    return sec.enrich_scans(scans, _advisories(spark, base))
 
 
 # ---------------------------------------------------------------------------------------------------------------

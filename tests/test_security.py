@@ -46,8 +46,8 @@ def _adv(spark, rows):
 def test_repeated_tokens_count(spark):
     adv = _adv(spark, [("ADV-1", ["Acme Router 1.2", "Acme Switch 3"]), ("ADV-2", ["Router"])])
     fps = spark.createDataFrame([("AcmeRouter1.2",)], "fp string")
-    got = {r["number"]: r["score"] for r in sec.fingerprint_scores(fps, sec.advisory_tokens(sec.advisory_catalogue(adv))).collect()}
-    assert got == {"ADV-1": 4, "ADV-2": 1}
+    best = sec.best_advisory(fps, sec.advisory_tokens(sec.advisory_catalogue(adv))).collect()
+    assert [tuple(r) for r in best] == [("AcmeRouter1.2", "ADV-1", 4, 5)]
 
 
 def test_short_tokens_and_ties(spark):
@@ -153,3 +153,18 @@ def test_ssl_vpn_hand_case(spark):
     assert (c["language"], c["ea_port"], c["login_mode"], c["app_count"], c["remote_app_count"]) == (
         "en_US", "5000", "1", "3", "1")
     assert by_time["08:15:03"]["app_count"] is None and by_time["08:15:03"]["remote_app_count"] == "4"
+
+
+def test_advisories_with_one_token_list_all_count(spark):
+    adv = _adv(spark, [("ADV-2", ["Acme Router"]), ("ADV-1", ["Router Acme"]), ("ADV-3", ["Switch"])])
+    fps = spark.createDataFrame([("AcmeRouter",), ("Other",), ("",)], "fp string")
+    best = sec.best_advisory(fps, sec.advisory_tokens(sec.advisory_catalogue(adv))).collect()
+    assert [tuple(r) for r in best] == [("AcmeRouter", "ADV-1", 2, 4)]
+
+
+def test_lookups_push_the_task_into_every_scan_of_the_records(spark, sf):
+    for found, task in [(S.flow_findings(spark, sf), S.FLOW_TASK), (S.scan_findings(spark, sf), S.SCAN_TASK)]:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "taskid" in line.split("PushedFilters")[0]]
+        records = [line for line in plan.splitlines() if "FileScan" in line and "advisories" not in line]
+        assert scans and all(f"EqualTo(taskid,{task})" in line for line in records), plan
