@@ -13,7 +13,7 @@ Scale notes
 * Visits carry a dense ``visit_no``; the previous and next visit are found by equi-joins on ``visit_no +- 1``
   instead of windows.
 * The distance matrix and the timetable describe one rail line (stations x stations, trains x stations). They
-  are joined as long tables; :func:`bounded_broadcast` broadcasts them only after checking their row counts.
+  are joined as long tables; the planner broadcasts them while they are small.
 * The timetable match is a hash join on (station, direction) with the time interval as a residual filter.
 """
 
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions.times import parse_leading_time
-from cellframe.operators.joins import bounded_broadcast
 from cellframe.operators.sequence import with_neighbor, with_value_runs
 
 SAMPLE_COLUMNS = ["msisdn", "starttime", "endtime", "lon", "lat", "datasrc", "stationname", "stationnum"]
@@ -70,7 +69,7 @@ def distance_table(station_km: DataFrame) -> DataFrame:
     ).select("to_num", (F.col("pos") + 1).cast("int").alias("from_num"), "km")
 
 
-def attach_distance(samples: DataFrame, station_km: DataFrame, max_cells: int = 1_000_000) -> DataFrame:
+def attach_distance(samples: DataFrame, station_km: DataFrame) -> DataFrame:
     """Each pair of consecutive samples of a rider with the rail distance between their stations."""
     timed = _timed(samples)
     pairs = with_neighbor(
@@ -84,7 +83,7 @@ def attach_distance(samples: DataFrame, station_km: DataFrame, max_cells: int =
         F.col("stationnum").try_cast("int").alias("to_num"),
         (F.unix_seconds("ts") - F.unix_seconds("prev_ts")).alias("gap_s"),
     )
-    dist = bounded_broadcast(distance_table(station_km), max_cells)
+    dist = distance_table(station_km)
     return pairs.join(dist, ["to_num", "from_num"], "left").select(
         "msisdn", "prev_ts", "ts", "from_num", "to_num", "gap_s", "km"
     )
@@ -255,13 +254,13 @@ def timetable_events(timetable: DataFrame) -> DataFrame:
     return events.where(F.col("minute").isNotNull() & F.col("train").isNotNull()).distinct()
 
 
-def match_timetable(probes: DataFrame, timetable: DataFrame, max_events: int = 1_000_000) -> DataFrame:
+def match_timetable(probes: DataFrame, timetable: DataFrame) -> DataFrame:
     """Interval join: one vote per (probe, train) whose arrival or departure minute lies in the probe interval.
 
     Intervals that cross midnight wrap around. The join keys are (station, direction, event); the time test is a
     residual filter on the matched rows.
     """
-    events = bounded_broadcast(timetable_events(timetable), max_events)
+    events = timetable_events(timetable)
     a, b = _minute_of_day(F.col("p_start")), _minute_of_day(F.col("p_end"))
     m = F.col("minute")
     wraps = (F.to_date("p_start") != F.to_date("p_end")) | (a > b)

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.joins import bounded_broadcast
 
 ASSET_COLUMNS = ["asset_id", "asset_name", "asset_type", "date"]
 KNOWN_OPS = ("insert", "update", "delete")
@@ -116,7 +115,6 @@ def salted_count(
     hot_keys: list[str] | DataFrame | None = None,
     buckets: int = 16,
     top: int = 10,
-    max_hot: int = 100_000,
 ) -> DataFrame:
     """Rows per ``key`` (null is a group) with hot keys spread over ``buckets`` salted groups.
 
@@ -132,8 +130,7 @@ def salted_count(
         hot = hot_keys.select(F.col(hot_keys.columns[0]).alias("__hot"))
     else:
         hot = df.sparkSession.createDataFrame([(k,) for k in hot_keys], "__hot string")
-    # Hot keys are few by nature; the broadcast is size-checked in case a caller passes a large table.
-    hot = bounded_broadcast(hot.distinct().withColumn("__is_hot", F.lit(True)), max_hot)
+    hot = hot.distinct().withColumn("__is_hot", F.lit(True))
     flagged = df.select(key).join(hot, F.col(key) == F.col("__hot"), "left")
     salt = F.when(F.col("__is_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))).otherwise(0)
     partial = flagged.groupBy(key, salt.alias("__salt")).agg(F.count(F.lit(1)).alias("n"))

@@ -12,27 +12,30 @@ Rollup
 variant) with a zero-delay event-time watermark, in update mode, so every micro-batch emits the base windows it
 changed and rows of already closed windows are dropped by the watermark. Its ``foreachBatch`` sink
 
-1. stores the changed base summaries (with their device sets) under ``summaries/grain=<base>/batch=<id>``,
-   partitioned by UTC day so later batches read only the days they touch;
-2. re-merges just the upper windows (hour, local day, ...) that contain a changed base window, from the latest
-   stored base summaries: min of mins, max of maxes, sums, and the size of the union of the device sets;
-3. writes each grain's summaries, coded records and envelopes under a per-grain folder keyed by batch id.
-
-A replayed batch (after a failure or a restart from the checkpoint) rewrites the folders of its own batch id with
-the same content, and readers keep the latest batch per identity, so outputs are idempotent on
-(tag, window start, code): nothing twice, nothing lost.
+1. stores the changed base summaries (with their device sets) under ``base/batch=<id>``, partitioned by UTC day;
+   everything after that reads the stored rows, so the aggregation runs once per micro-batch;
+2. merges, per grain, all windows of the days that the batch touched from the latest stored base summaries;
+3. replaces these days in the grain's summaries, coded records and envelopes.
+
+Each output so holds one row per identity at any time. A replayed batch (after a failure or a restart from the
+checkpoint) rewrites its own base folder and derives the same days again: nothing twice, nothing lost.
+
+Messages that cannot be decoded go to ``rejects``, and each run adds the number of rows that every micro-batch
+dropped as late to ``late``.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from cellframe.operators.joins import bounded_broadcast
 from cellframe.session import run_folder
+from cellframe.sources.files import overwrite_partitions
 from cellframe.streaming import metrics as m
 
 V2_GRAINS = {"10min": ("10 minutes", None), "hour": ("1 hour", None), "day": ("1 day", "16 hours")}
@@ -95,11 +98,18 @@ def write_kafka(envelopes: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-def _run(query_writer, name: str) -> list:
-    """Run a stream over what is available now and return its progress reports."""
+def _run(query_writer, name: str) -> list[dict]:
+    """Run a stream over what is available now and return the progress report of every micro-batch.
+
+    A query remembers only its latest reports, so they are gathered while it runs.
+    """
     q = query_writer.trigger(availableNow=True).queryName(name).start()
-    q.awaitTermination()
-    return [json.loads(p.json) if hasattr(p, "json") else p for p in q.recentProgress]
+    reports = {}
+    done = False
+    while not done:
+        done = q.awaitTermination(1)
+        reports.update((p.batchId, json.loads(p.json)) for p in q.recentProgress)
+    return [reports[batch] for batch in sorted(reports)]
 
 
 def metric_source(spark: SparkSession, base: str, output: str | None = None,
@@ -144,62 +154,100 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch") -> Data
     return latest.select(*keys, "__r.*")
 
 
-def _merge_upper(base: DataFrame, grain: str, size: str, offset: str | None) -> DataFrame:
-    w = _grain_window("window_start", size, offset)
-    g = base.groupBy("tag", w.alias("w")).agg(
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.sum("sum_value").alias("sum_value"),
-        F.sum("n").alias("n"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("devices")))).cast("bigint").alias("n_devices"),
-    )
-    return g.select("tag", F.lit(grain).alias("grain"), F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "min_value", "max_value", "sum_value", "n", "n_devices")
+def _merge(base: DataFrame, grain: str, size: str, offset: str | None) -> DataFrame:
+    """Base summaries merged into the windows of one grain."""
+    start = _grain_window("window_start", size, offset).start
+    merged = m.merge_summaries([base.withColumn("window_start", start)])
+    end = F.col("window_start") + F.expr(f"INTERVAL {size}")
+    return merged.withColumn("grain", F.lit(grain)).withColumn("window_end", end).select(*SUMMARY_COLUMNS)
 
 
 class RollupSink:
-    """``foreachBatch`` target: store changed base windows, re-merge affected upper windows, publish per grain."""
+    """``foreachBatch`` target: store changed base windows, then replace the days they touch in each grain's outputs."""
 
     def __init__(self, root: str, grains: dict[str, tuple[str, str | None]], publish: bool):
         self.root = root
         self.grains = grains
-        self.base_grain = next(iter(grains))
         self.publish = publish
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn("day", F.to_date("window_start")).withColumn("batch", F.lit(batch_id))
-        changed.write.mode("overwrite").partitionBy("day").parquet(self.path("base", f"batch={batch_id}"))
-        days = [r[0] for r in changed.select("day").distinct().collect()]  # the days this batch touched
-        if not days:
+        changed = self.store_changed(batch, batch_id)
+        first, last = changed.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        base = self.latest_base(changed, first, last)
+        for grain, (size, offset) in self.grains.items():
+            start = F.to_date(_grain_window("window_start", size, offset).start)
+            days = changed.select(start.alias("day")).distinct()
+            self.replace_days(days, _merge(base.withColumn("day", start).join(days, "day", "left_semi"), grain, size, offset), grain)
+
+    def store_changed(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's base windows as stored, so that the stateful aggregation is not run again."""
+        folder = self.path("base", f"batch={batch_id}")
+        rows = batch.withColumn("day", F.to_date("window_start"))
+        rows.write.mode("overwrite").partitionBy("day").parquet(folder)
+        return batch.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def stored_base(self, like: DataFrame) -> DataFrame:
+        """All stored versions of base windows, with the ``batch`` and ``day`` of their folders."""
+        schema = StructType([*like.drop("day").schema, StructField("batch", LongType()), StructField("day", DateType())])
+        return like.sparkSession.read.schema(schema).parquet(self.path("base"))
+
+    def latest_base(self, changed: DataFrame, first: date, last: date) -> DataFrame:
+        """The latest version of each base window from the day before ``first`` to the day after ``last``."""
+        near = F.col("day").between(F.lit(first - timedelta(days=1)), F.lit(last + timedelta(days=1)))
+        return latest_per_key(self.stored_base(changed).where(near).drop("day"), ["tag", "window_start"])
+
+    def replace_days(self, days: DataFrame, rows: DataFrame, grain: str) -> None:
+        """Put all summaries of some days in place, and the records and envelopes made from them."""
+        target = self.path("summaries", f"grain={grain}")
+        dated = rows.withColumn("day", F.to_date("window_start"))
+        overwrite_partitions(dated.drop("grain"), target, ["day"])
+        if self.publish:
+            time_type = m.RECORD_CODES[grain][0]
+            stored = rows.sparkSession.read.schema(dated.drop("grain").schema).parquet(target).join(days, "day", "left_semi")
+            records = m.metric_records(stored.withColumn("grain", F.lit(grain)))
+            day = F.to_date(F.timestamp_millis("f_time"))
+            for name, published in {"records": records, "envelopes": m.metric_envelopes(records)}.items():
+                place = self.path(name, f"time_type={time_type}")
+                overwrite_partitions(published.withColumn("day", day).drop("time_type"), place, ["day"])
+
+
+class ProgressiveSink(RollupSink):
+    """``foreachBatch`` target for early results. Each micro-batch emits, in this order (``step``),
+
+    1. the 10-minute windows it changed,
+    2. the hours that closed with it: an event at or after their end has been seen; each hour comes once,
+    3. the running totals of the local days that it changed.
+
+    A base window that had closed before the batch changes only by late rows; such changes are left out.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # event time that earlier batches reached, to the base window; hours end where base windows start
+        before = None
+        if batch_id:
+            earlier = self.stored_base(batch).where(F.col("batch") < batch_id)
+            before = earlier.agg(F.max("window_start")).first()[0]
+        is_open = F.col("window_end") > before if before else F.lit(True)
+        changed = self.store_changed(batch.where(is_open), batch_id)
+        first, last, now = changed.agg(F.min("day"), F.max("day"), F.max("window_start")).first()
+        if first is None:
             return
-        lo, hi = min(days), max(days)
-        stored = spark.read.parquet(self.path("base"))
-        span = stored.where(F.col("day").between(F.lit(lo) - F.expr("INTERVAL 1 DAY"), F.lit(hi) + F.expr("INTERVAL 1 DAY")))
-        base = latest_per_key(span.drop("day"), ["tag", "window_start"])
-        outputs = {
-            self.base_grain: changed.select(
-                "tag", F.lit(self.base_grain).alias("grain"), "window_start", "window_end", "min_value",
-                "max_value", "sum_value", "n", F.size("devices").cast("bigint").alias("n_devices"),
-            )
-        }
-        for grain, (size, offset) in list(self.grains.items())[1:]:
-            touched = changed.select("tag", _grain_window("window_start", size, offset).start.alias("u")).distinct()
-            members = base.withColumn("u", _grain_window("window_start", size, offset).start).join(touched, ["tag", "u"])
-            outputs[grain] = _merge_upper(members.drop("u"), grain, size, offset)
-        for grain, rows in outputs.items():
-            stamped = rows.withColumn("batch", F.lit(batch_id))
-            stamped.write.mode("overwrite").parquet(self.path("summaries", f"grain={grain}", f"batch={batch_id}"))
-            if self.publish:
-                records = m.metric_records(rows)
-                tt = m.RECORD_CODES[grain][0]
-                records.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-                    self.path("records", f"time_type={tt}", f"batch={batch_id}"))
-                m.metric_envelopes(records).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-                    self.path("envelopes", f"time_type={tt}", f"batch={batch_id}"))
+        base = self.latest_base(changed, min(first, before.date()) if before else first, last)
+        (ten, ten_at), (hour, hour_at), (day, day_at) = self.grains.items()
+        running = changed.select("tag", _grain_window("window_start", *day_at).start.alias("window_start")).distinct()
+        steps = [
+            _merge(changed, ten, *ten_at),
+            _merge(base, hour, *hour_at).where(is_open & (F.col("window_end") <= now)),
+            _merge(base, day, *day_at).join(running, ["tag", "window_start"], "left_semi").select(*SUMMARY_COLUMNS),
+        ]
+        emitted = [rows.withColumn("step", F.lit(i)) for i, rows in enumerate(steps, 1)]
+        emitted[0].unionByName(emitted[1]).unionByName(emitted[2]).write.mode("overwrite").parquet(
+            self.path("emitted", f"batch={batch_id}"))
 
 
 def run_rollup(
@@ -209,21 +257,25 @@ def run_rollup(
     checkpoint: str,
     grains: dict[str, tuple[str, str | None]] = V2_GRAINS,
     publish: bool = True,
+    sink: type[RollupSink] = RollupSink,
 ) -> dict:
     """Run the streaming rollup over the available input; returns watermark drop counts and batch count."""
     decoded = m.decode_metrics(lines)
     base_size = next(iter(grains.values()))[0]
     summaries = base_summaries(decoded.rows, base_size)
-    sink = RollupSink(root, grains, publish)
-    writer = summaries.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    progress = _run(writer, "metric_rollup")
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
-    return {"batches": len(progress), "rows_dropped_by_watermark": dropped}
+    writer = summaries.writeStream.outputMode("update").foreachBatch(sink(root, grains, publish))
+    progress = _run(writer.option("checkpointLocation", os.path.join(checkpoint, "rollup")), "metric_rollup")
+    rejects = decoded.rejects.writeStream.format("parquet").option("path", os.path.join(root, "rejects"))
+    _run(rejects.option("checkpointLocation", os.path.join(checkpoint, "rejects")), "metric_rejects")
+    late = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p["stateOperators"])) for p in progress]
+    if late:
+        report = spark.createDataFrame(late, "batch bigint, dropped bigint")
+        report.coalesce(1).write.mode("append").parquet(os.path.join(root, "late"))
+    return {"batches": len(progress), "rows_dropped_by_watermark": sum(n for _, n in late)}
 
 
 def _summaries(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(os.path.join(root, "summaries"))
-    return latest_per_key(df, ["tag", "grain", "window_start"]).select(*SUMMARY_COLUMNS)
+    return spark.read.parquet(os.path.join(root, "summaries")).select(*SUMMARY_COLUMNS)
 
 
 def metric_rollup_stream(spark: SparkSession, base: str, root: str | None = None,
@@ -232,9 +284,7 @@ def metric_rollup_stream(spark: SparkSession, base: str, root: str | None = None
     root = root or run_folder(spark, "metric-rollup")
     checkpoint = checkpoint or run_folder(spark, "metric-rollup-checkpoint")
     run_rollup(spark, metric_lines_stream(spark, base), root, checkpoint, V2_GRAINS, publish=True)
-    records = spark.read.parquet(os.path.join(root, "records"))
-    return latest_per_key(records.drop("time_type"), ["f_data_point_id", "f_time", "f_data_code"]).select(
-        *m.RECORD_COLUMNS)
+    return spark.read.parquet(os.path.join(root, "records")).select(*m.RECORD_COLUMNS)
 
 
 def metric_rollup_v1_stream(spark: SparkSession, base: str, root: str | None = None,
@@ -248,24 +298,22 @@ def metric_rollup_v1_stream(spark: SparkSession, base: str, root: str | None = N
 
 def publish_metrics(spark: SparkSession, base: str, root: str | None = None,
                     checkpoint: str | None = None) -> DataFrame:
-    """Envelopes per grain, each grain in its own output; the union of the outputs, latest per identity."""
+    """Envelopes per grain, each grain in its own output with one envelope per identity; the union of the outputs."""
     root = root or run_folder(spark, "metric-publish")
     checkpoint = checkpoint or run_folder(spark, "metric-publish-checkpoint")
     run_rollup(spark, metric_lines_stream(spark, base), root, checkpoint, V2_GRAINS, publish=True)
-    env = spark.read.parquet(os.path.join(root, "envelopes")).drop("time_type")
-    return latest_per_key(env, ["f_data_point_id", "f_time", "f_time_type"]).select(
-        "f_data_point_id", "f_time", "f_time_type", "envelope")
+    return spark.read.parquet(os.path.join(root, "envelopes")).select("f_data_point_id", "f_time", "f_time_type", "envelope")
 
 
 def metric_progressive_stream(spark: SparkSession, base: str, root: str | None = None,
                               checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
-    """Every emission of the progressive rollup: per micro-batch, the changed 10-minute buckets, then the hours and
-    the running local-day totals they belong to (``batch`` orders the emissions)."""
+    """Every emission of the progressive rollup: per micro-batch, the changed 10-minute buckets, then the hours that
+    closed, then the running local-day totals (``batch`` and ``step`` order the emissions)."""
     root = root or run_folder(spark, "metric-progressive")
     checkpoint = checkpoint or run_folder(spark, "metric-progressive-checkpoint")
     lines = metric_lines_stream(spark, base, max_files_per_trigger=max_files_per_trigger)
-    run_rollup(spark, lines, root, checkpoint, V2_GRAINS, publish=False)
-    return spark.read.parquet(os.path.join(root, "summaries")).select("batch", *SUMMARY_COLUMNS)
+    run_rollup(spark, lines, root, checkpoint, V2_GRAINS, publish=False, sink=ProgressiveSink)
+    return spark.read.parquet(os.path.join(root, "emitted")).select("batch", "step", *SUMMARY_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -356,8 +404,7 @@ def late_rows(decoded: DataFrame, size: str = "10 minutes", bucket: str = "1 min
     per_bucket = d.groupBy("bucket").agg(F.max("event_ts").alias("bucket_max"))
     w2 = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select("bucket", F.max("bucket_max").over(w2).alias("seen_before"))
-    # One row per arrival bucket (minutes of the feed's time span); broadcast only within a checked bound.
-    d = d.join(bounded_broadcast(prior, 1_000_000), "bucket", "left")
+    d = d.join(prior, "bucket", "left")
     watermark = F.greatest(F.col("seen_in_bucket"), F.col("seen_before"))
     return d.where(F.col("window_end") <= watermark).select(
         "tag", "device_id", "event_ts", "value", "received_at", "path", "line_no", "window_end",

@@ -69,6 +69,29 @@ def test_published_envelopes_one_per_identity(spark, sf):
     assert env.count() == env.select("f_data_point_id", "f_time", "f_time_type").distinct().count() > 0
 
 
+def test_outputs_hold_one_envelope_per_identity_after_several_files(spark, sf):
+    base = _landing_zone(spark, sf, 3)
+    root, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for _ in range(2):
+        stats = J.run_rollup(spark, J.metric_lines_stream(spark, base, max_files_per_trigger=1), root, ck)
+        for output in os.listdir(os.path.join(root, "envelopes")):
+            stored = spark.read.parquet(os.path.join(root, "envelopes", output))
+            assert stored.count() == stored.select("f_data_point_id", "f_time").distinct().count() > 0
+    assert stats["batches"] <= 1
+    rejected = MP.metric_rejects(spark, sf).count()
+    assert spark.read.parquet(os.path.join(root, "rejects")).count() == rejected
+    assert spark.read.parquet(os.path.join(root, "late")).count() >= 3
+
+
+def test_progressive_results_emit_each_closed_hour_once(spark, sf):
+    got = J.metric_progressive_stream(spark, _landing_zone(spark, sf, 3))
+    hours = got.where("grain = 'hour'")
+    assert hours.count() == hours.select("tag", "window_start").distinct().count() > 0
+    reached = got.where("grain = '10min'").groupBy("batch").agg(F.max("window_start").alias("reached"))
+    assert hours.join(reached, "batch").where("window_end > reached").count() == 0
+    assert {tuple(r) for r in got.select("step", "grain").distinct().collect()} == {(1, "10min"), (2, "hour"), (3, "day")}
+
+
 def test_every_n_stream_equals_batch_on_one_batch(spark, sf):
     from cellframe.plans import metrics as mp
 
