@@ -165,6 +165,19 @@ def load_device_feed(lines: DataFrame, feed: str) -> Parsed:
     return parse_delimited_lines(lines, names, sep, partition)
 
 
+def split_device_file_lines(lines: DataFrame, feed: str) -> Parsed:
+    """Lines of device files (``value``, ``file``) to the feed's columns and ``pt_d``, the day in the file's path.
+
+    Texts are kept unchanged, empty as ''. Lines of another width are rejects, with their file.
+    """
+    sep, _, names = DEVICE_FEEDS[feed]
+    day = F.regexp_extract("file", "/pt_d=([^/]*)/", 1)
+    cut = lines.select("value", "file", day.alias("pt_d"), _fields(F.col("value"), sep).alias("cut"))
+    fits = F.size("cut") == len(names)
+    rows = cut.where(fits).select(*[F.get("cut", F.lit(i)).alias(name) for i, name in enumerate(names)], "pt_d")
+    return Parsed(rows, cut.where(~fits).select(F.lit(feed).alias("feed"), "file", "pt_d", F.col("value").alias("line")))
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Multi-line IKE negotiation failures
 # ---------------------------------------------------------------------------------------------------------------

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellframe.session import run_folder
+
 SOURCE_MARKER = "Input split: "
 SINK_MARKER = "Saved output"
 SINK_TARGET = " to "
@@ -63,3 +65,29 @@ def job_lineage(finished: DataFrame, lineage: DataFrame) -> DataFrame:
         F.coalesce(F.col("sources"), empty).alias("sources"),
         F.coalesce(F.col("sinks"), empty).alias("sinks"),
     )
+
+
+def dataset_impact(lineage: DataFrame) -> DataFrame:
+    """(dataset, affected, hops): everything derived from a dataset, directly or through others, and the fewest links.
+
+    Each application links its sources to its sinks. Every pass follows one more link from the pairs that the pass
+    before it found, and keeps the new ones. Passes are stored, so none is computed again; there are as many as the
+    longest of the shortest ways, and one more.
+    """
+    spark = lineage.sparkSession
+    folder = run_folder(spark, "dataset-impact")
+    source = lineage.select(F.explode("sources").alias("dataset"), "sinks")
+    source.select("dataset", F.explode("sinks").alias("affected")).distinct().write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    onward = links.select(F.col("dataset").alias("via"), F.col("affected").alias("next"))
+    new, hops = links, 1
+    schema = "dataset string, affected string, hops int"
+    while True:
+        new.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/pairs/pass={hops}")
+        found = spark.read.schema(schema).parquet(f"{folder}/pairs/pass=*")
+        last = spark.read.schema(schema).parquet(f"{folder}/pairs/pass={hops}")
+        if last.isEmpty():
+            return found
+        reached = last.join(onward, F.col("affected") == F.col("via")).select("dataset", F.col("next").alias("affected"))
+        new = reached.distinct().join(found, ["dataset", "affected"], "left_anti")
+        hops += 1

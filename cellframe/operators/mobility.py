@@ -164,6 +164,27 @@ def classify_visits(visits: DataFrame) -> DataFrame:
     )
 
 
+def line_load(classified: DataFrame, station_km: DataFrame) -> DataFrame:
+    """Rides and distinct riders per day and direction over each section between neighbouring stations.
+
+    A ride is a rider's way from one visit to the next; it covers every section between the two station numbers.
+    Ways from or to a number that is not on the line are left out. Rides are counted per rider first, so a busy
+    section is spread over its riders.
+    """
+    keys = ["msisdn", "day"]
+    visits = classified.select(*keys, "visit_no", F.col("stationnum").try_cast("int").alias("num"))
+    stations = station_km.select(F.col("stationnum").try_cast("int").alias("num")).distinct()
+    on_line = visits.join(stations, "num", "left_semi")
+    later = on_line.select(*keys, (F.col("visit_no") - 1).alias("visit_no"), F.col("num").alias("next_num"))
+    moves = on_line.join(later, [*keys, "visit_no"]).where("num <> next_num")
+    step = F.when(F.col("next_num") > F.col("num"), 1).otherwise(-1)
+    covered = moves.select(*keys, step.alias("step"), F.explode(F.sequence("num", F.col("next_num") - step)).alias("from_num"))
+    per_rider = covered.groupBy("day", "step", "from_num", "msisdn").agg(F.count(F.lit(1)).alias("rides"))
+    load = per_rider.groupBy("day", "step", "from_num").agg(F.count(F.lit(1)).alias("riders"), F.sum("rides").alias("rides"))
+    direction = F.when(F.col("step") == 1, "P").otherwise("N")
+    return load.select("day", direction.alias("direction"), "from_num", (F.col("from_num") + F.col("step")).alias("to_num"), "riders", "rides")
+
+
 def split_turnarounds(classified: DataFrame) -> DataFrame:
     """One row per visit and direction: a reversal visit serves both directions' trips."""
     dirs = F.array_distinct(F.array_compact(F.array("dir_in", "dir_out")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -143,3 +143,27 @@ def token_counts(df: DataFrame, col: str = "line") -> DataFrame:
     lowered = F.translate(F.col(col), upper, upper.lower())
     tokens = df.select(F.explode(F.split(lowered, "[^a-z0-9_]+", -1)).alias("token")).where(F.col("token") != "")
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Inventory history
+# ---------------------------------------------------------------------------------------------------------------
+
+
+def asset_history(assets: DataFrame) -> DataFrame:
+    """Periodic inventory slices as versions of each asset with the slices from and to which they held.
+
+    A version is a run of equal (asset_name, asset_type, date) over the slices that hold the asset; null equals only
+    null. Of repeated rows in a slice the lowest counts, null last. The windows order one row per asset and slice.
+    """
+    state = ["asset_name", "asset_type", "date"]
+    rank = F.struct(*[c for name in state for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
+    slices = assets.groupBy("asset_id", F.concat("pt_d", "pt_h").alias("slice")).agg(F.min(rank).alias("s"))
+    held = slices.select("asset_id", "slice", F.struct(*[F.col(f"s.{c}") for c in state]).alias("state"))
+    order = Window.partitionBy("asset_id").orderBy("slice")
+    starts = F.lag("slice").over(order).isNull() | ~F.col("state").eqNullSafe(F.lag("state").over(order))
+    numbered = held.withColumn("starts", starts).withColumn("version_no", F.sum(F.col("starts").cast("int")).over(order))
+    versions = numbered.groupBy("asset_id", F.col("version_no").cast("int").alias("version_no")).agg(
+        F.first("state").alias("state"), F.min("slice").alias("valid_from"), F.count(F.lit(1)).alias("n_slices"))
+    until = F.lead("valid_from").over(Window.partitionBy("asset_id").orderBy("version_no"))
+    return versions.select("asset_id", "version_no", "state.*", "valid_from", until.alias("valid_to"), "n_slices")

@@ -20,6 +20,11 @@ def log_lineage(spark: SparkSession, base: str) -> DataFrame:
     return lin.log_lineage(read_table(spark, base, "log_lines").where(F.col("feed") == "app"))
 
 
+def dataset_impact(spark: SparkSession, base: str) -> DataFrame:
+    """All datasets that a change of a dataset affects, over the lineage of all applications."""
+    return lin.dataset_impact(log_lineage(spark, base))
+
+
 def job_lineage_report(spark: SparkSession, base: str, start: str = START, hours: int = HOURS) -> DataFrame:
     """Finished applications in the window with the datasets each read and wrote (one scan of all logs)."""
     return lin.job_lineage(finished_applications(spark, base, start, hours), log_lineage(spark, base))

@@ -78,6 +78,11 @@ def classify_visits(spark: SparkSession, base: str) -> DataFrame:
     return _classified(spark, base)
 
 
+def rail_line_load(spark: SparkSession, base: str) -> DataFrame:
+    """How many riders travelled over each section of the line, per day and direction."""
+    return mob.line_load(_classified(spark, base), _km(spark, base))
+
+
 def split_turnarounds(spark: SparkSession, base: str) -> DataFrame:
     return mob.split_turnarounds(_classified(spark, base))
 
@@ -181,3 +186,15 @@ SELECT msisdn, day, visit_no, kind, dir_in AS direction FROM c WHERE dir_in IS N
 UNION
 SELECT msisdn, day, visit_no, kind, dir_out AS direction FROM c WHERE dir_out IS NOT NULL
 """
+
+RAIL_LINE_LOAD_SQL = f"""
+WITH v AS (SELECT msisdn, day, visit_no, try_cast(stationnum AS INT) AS num FROM ({CLASSIFY_VISITS_SQL})),
+m AS (SELECT a.msisdn, a.day, a.num AS f, b.num AS t
+      FROM v a JOIN v b ON a.msisdn = b.msisdn AND a.day = b.day AND b.visit_no = a.visit_no + 1),
+k AS (SELECT DISTINCT try_cast(stationnum AS INT) AS num FROM station_km),
+o AS (SELECT * FROM m WHERE f IN (SELECT num FROM k WHERE num IS NOT NULL) AND t IN (SELECT num FROM k WHERE num IS NOT NULL)),
+c AS (SELECT msisdn, day, 'P' AS direction, unnest(range(f, t)) AS n, 1 AS s FROM o WHERE t > f
+      UNION ALL SELECT msisdn, day, 'N', unnest(range(f, t, -1)), -1 FROM o WHERE t < f)
+SELECT day, direction, n::INT AS from_num, (n + s)::INT AS to_num, count(DISTINCT msisdn) AS riders, count(*) AS rides
+FROM c GROUP BY day, direction, n, s
+"""

@@ -6,12 +6,15 @@ returned DataFrame is the stored content. ``*_SQL`` constants state the results
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions.times import day_keys
 from cellframe.operators import ingest
 from cellframe.operators import security as sec
+from cellframe.session import run_folder
 from cellframe.sources import files
 from cellframe.sources.tables import read_table
 
@@ -140,6 +143,25 @@ def device_feed_load(spark: SparkSession, base: str, output: str | None = None,
     return files.store(parsed.rows, "intrusion-log", output, lambda rows, path: files.append_partitions(rows, path, ["pt_d"]))
 
 
+def device_files_load(spark: SparkSession, landing: str, feeds: dict[str, str], output: str | None = None,
+                      rejects: str | None = None) -> DataFrame:
+    """Raw device files under ``<landing>/<folder>/pt_d=<day>/`` into one table per feed; malformed lines set aside.
+
+    ``feeds`` maps each folder to its layout in ``DEVICE_FEEDS``. Tables are folders of ``output`` with the layout's
+    columns, appended by ``pt_d``. Returns all loaded rows as (feed, pt_d, fields), feed being the folder's name.
+    """
+    output, rejects = output or run_folder(spark, "device-files"), rejects or run_folder(spark, "device-files-rejects")
+    loaded = []
+    for folder, layout in feeds.items():
+        files_read = spark.read.option("recursiveFileLookup", True).text(f"{landing}/{folder}")
+        parsed = ingest.split_device_file_lines(files_read.select("value", F.col("_metadata.file_path").alias("file")), layout)
+        parsed.rejects.withColumn("feed", F.lit(folder)).write.mode("append").parquet(rejects)
+        rows = files.store(parsed.rows, f"device-{folder}", f"{output}/{folder}",
+                           lambda found, path: files.append_partitions(found, path, ["pt_d"]))
+        loaded.append(rows.select(F.lit(folder).alias("feed"), "pt_d", F.array(*rows.drop("pt_d").columns).alias("fields")))
+    return reduce(DataFrame.unionByName, loaded)
+
+
 def ike_failure_ingest(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Multi-line IKE failure blocks to one row per block, stored by pt_d."""
     rows = ingest.parse_ike_blocks(_feed(spark, base, "ike"))

@@ -33,6 +33,11 @@ def asset_inventory_upsert(
     return files.store(rows, "asset-inventory", output, lambda found, path: files.overwrite_slice(found, path, place))
 
 
+def asset_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each asset over the inventory slices, with the time over which it held."""
+    return tb.asset_history(read_table(spark, base, "assets"))
+
+
 def classify_keys(spark: SparkSession, base: str, pt_d: str = PT_D, pt_h: str = PT_H) -> DataFrame:
     return tb.classify_keys(_snapshot(spark, base, pt_d, pt_h), _updates(spark, base))
 
@@ -90,3 +95,18 @@ REGISTRY_CHANGE_REJECTS_SQL = """
 SELECT * FROM asset_changes
 WHERE asset_id IS NULL OR coalesce(lower(trim(op)) NOT IN ('insert', 'update', 'delete'), true)
 """
+
+ASSET_HISTORY_SQL = """
+WITH s AS (SELECT asset_id, pt_d || pt_h AS slice, asset_name, asset_type, date FROM assets
+           QUALIFY row_number() OVER (PARTITION BY asset_id, pt_d || pt_h
+             ORDER BY asset_name NULLS LAST, asset_type NULLS LAST, date NULLS LAST) = 1),
+c AS (SELECT *, CASE WHEN lag(slice) OVER w IS NOT NULL AND asset_name IS NOT DISTINCT FROM lag(asset_name) OVER w
+                      AND asset_type IS NOT DISTINCT FROM lag(asset_type) OVER w
+                      AND date IS NOT DISTINCT FROM lag(date) OVER w THEN 0 ELSE 1 END AS starts
+      FROM s WINDOW w AS (PARTITION BY asset_id ORDER BY slice)),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY asset_id ORDER BY slice) AS no FROM c)
+SELECT asset_id, no::INT AS version_no, any_value(asset_name) AS asset_name, any_value(asset_type) AS asset_type,
+       any_value(date) AS date, min(slice) AS valid_from,
+       lead(min(slice)) OVER (PARTITION BY asset_id ORDER BY no) AS valid_to, count(*) AS n_slices
+FROM v GROUP BY asset_id, no
+"""

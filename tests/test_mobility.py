@@ -12,7 +12,7 @@ from compare import assert_same, duck
 
 NAMES = [
     "complete_samples", "distinct_samples", "attach_distance", "hop_speeds", "fast_movers", "cohort_samples",
-    "station_visits", "classify_visits", "split_turnarounds",
+    "station_visits", "classify_visits", "split_turnarounds", "rail_line_load",
 ]
 
 

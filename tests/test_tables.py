@@ -15,7 +15,7 @@ from cellframe.plans import tables as T
 from compare import assert_same, duck
 
 CASES = [
-    (T, "asset_inventory_upsert"), (T, "classify_keys"), (T, "salted_count"), (T, "token_counts"),
+    (T, "asset_inventory_upsert"), (T, "asset_history"), (T, "classify_keys"), (T, "salted_count"), (T, "token_counts"),
     (L, "finished_applications"), (L, "log_lineage"), (L, "job_lineage_report"),
     (PR, "normalize_times"), (PR, "derive_intervals"), (PR, "pseudonymize"), (PR, "clean_columns"),
     (PR, "reshape_nested"),
@@ -135,3 +135,13 @@ def test_device_feed_layouts(spark):
     parsed = ingest.load_device_feed(lines, "nat_sessions")
     assert parsed.rows.columns == ingest.DEVICE_FEEDS["nat_sessions"][2]
     assert parsed.rows.count() == 1 and parsed.rejects.count() == 1
+
+
+def test_dataset_impact_follows_all_links(spark):
+    runs = [("1", ["a"], ["b"]), ("2", ["b", "x"], ["c"]), ("3", ["c"], ["b", "d"]), ("4", ["s"], ["s"]), ("5", ["d"], [])]
+    lineage = spark.createDataFrame(runs, "app_id string, sources array<string>, sinks array<string>")
+    got = {tuple(r) for r in L.lin.dataset_impact(lineage).collect()}
+    assert got == {
+        ("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("b", "c", 1), ("b", "b", 2), ("b", "d", 2), ("c", "b", 1),
+        ("c", "d", 1), ("c", "c", 2), ("x", "c", 1), ("x", "b", 2), ("x", "d", 2), ("s", "s", 1)}
+    assert L.lin.dataset_impact(lineage.limit(0)).count() == 0
