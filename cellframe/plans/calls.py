@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellframe.operators import calls as ops
 from cellframe.operators import roaming as rops
+from cellframe.operators.segments import segments
 from cellframe.sources import files
 from cellframe.sources.tables import read_table, scan_slice as _scan_slice
 
@@ -294,10 +295,17 @@ def rapid_redials(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
     return ops.rapid_redials(_out(_window_calls(spark, base, as_of, days)))
 
 
-def subscriber_call_features(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
-    """The daily wide feature export: one row per active mobile subscriber (88 columns)."""
+def subscriber_call_features(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = DAYS,
+                             output: str | None = None) -> DataFrame:
+    """The daily wide feature export: one row per active mobile subscriber (88 columns), stored over its day's slice."""
     active = ops.active_subscribers(_window_calls(spark, base, as_of, 1), as_of)
-    return ops.call_features(_window_calls(spark, base, as_of, days), as_of, days, active)
+    features = ops.call_features(_window_calls(spark, base, as_of, days), as_of, days, active)
+    return files.store(features, "call-features", output, lambda rows, path: files.overwrite_slice(rows, path, {"as_of": as_of}))
+
+
+def subscriber_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Active subscribers in eight groups of similar calling behaviour, to find unusual groups."""
+    return segments(subscriber_call_features(spark, base), "phone")
 
 
 def daily_feature_backfill(
