@@ -538,26 +538,28 @@ def _outcome_counters() -> dict[str, Column]:
     }
 
 
+# Columns of the export, in the order that its consumers read them.
 OUTGOING_FEATURES = [
-    "call_sum", "dura_sum", "dura_avg", "roamtype1", "roamtype2", "call_con_sum", "call_con_rate", "call_uncon_sum",
-    "call_uncon_user_sum", "call_uncon_net_sum", "call_uncon_user_rate", "call_uncon_net_rate", "call_uncon_other_sum",
-    "call_m_sum", "call_f_sum", "call_o_sum", "dura_m_sum", "dura_f_sum", "dura_o_sum", "dura_m_avg", "dura_f_avg",
-    "dura_o_avg", "call_m_rate", "call_f_rate", "opp_phone_sum", "opp_phone_std", "call_per_phone",
-    "opp_m_phone_sum", "opp_f_phone_sum", "opp_o_phone_sum", "call_per_m_phone", "call_per_f_phone",
-    "call_per_o_phone", "opp_m_phone_rate", "opp_f_phone_rate", "opp_o_phone_rate", "rel_b_sum", "rel_r_sum",
-    "rel_b_m_sum", "rel_r_m_sum", "rel_b_rate", "rel_b_m_rate", "dura_2s", "dura_3to10s", "dura_2s_rate",
-    "dura_3to10s_rate", "call_gap_less2m", "call_per_vlai", "call_per_vcgi", "call_per_vmsc", "call_per_vmscip",
-    "call_per_vcity", "call_per_vcountry", "active_days", "active_rate", "call_max", "call_min", "call_std",
-    "worktime_sum", "worktime_max", "worktime_min", "worktime_std", "call_per_workhour",
+    "call_sum", "dura_sum", "dura_avg", "roamtype1", "roamtype2", "call_con_sum", "call_con_rate",
+    "call_uncon_sum", "call_uncon_user_sum", "call_uncon_user_rate", "call_uncon_net_sum",
+    "call_uncon_net_rate", "call_uncon_other_sum", "call_m_sum", "dura_m_sum", "dura_m_avg", "call_m_rate",
+    "call_f_sum", "dura_f_sum", "dura_f_avg", "call_f_rate", "call_o_sum", "dura_o_sum", "dura_o_avg",
+    "opp_phone_sum", "opp_phone_std", "call_per_phone", "opp_m_phone_sum", "call_per_m_phone",
+    "opp_m_phone_rate", "opp_f_phone_sum", "call_per_f_phone", "opp_f_phone_rate", "opp_o_phone_sum",
+    "call_per_o_phone", "opp_o_phone_rate", "rel_b_sum", "rel_b_rate", "rel_b_m_sum", "rel_b_m_rate",
+    "rel_r_sum", "rel_r_m_sum", "dura_2s", "dura_2s_rate", "dura_3to10s", "dura_3to10s_rate", "call_gap_less2m",
+    "call_per_vlai", "call_per_vcgi", "call_per_vmsc", "call_per_vmscip", "call_per_vcity", "call_per_vcountry",
+    "active_days", "active_rate", "call_max", "call_min", "call_std", "worktime_sum", "worktime_max",
+    "worktime_min", "worktime_std", "call_per_workhour",
 ]
 INCOMING_FEATURES = [
     "called_sum", "talklens", "called_dura_per_call", "called_opp_phone_sum", "called_opp_phone_std",
-    "called_m_sum", "called_f_sum", "called_o_sum", "called_m_rate", "called_f_rate", "called_dura_m_sum",
-    "called_dura_f_sum",
+    "called_m_sum", "called_m_rate", "called_dura_m_sum", "called_f_sum", "called_f_rate", "called_dura_f_sum",
+    "called_o_sum",
 ]
 FOOTPRINT_FEATURES = [
-    "imei_sum", "vcity_sum", "vcountry_sum", "vlai_sum", "vcgi_sum", "vmsc_sum", "vmscip_sum",
-    "com_imei", "com_vcity", "com_vcountry", "com_vcgi",
+    "imei_sum", "com_imei", "vlai_sum", "vcgi_sum", "vmsc_sum", "vmscip_sum", "vcity_sum", "vcountry_sum",
+    "com_vcity", "com_vcountry", "com_vcgi",
 ]
 
 

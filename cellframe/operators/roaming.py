@@ -95,6 +95,27 @@ def watchlist_hits(calls: DataFrame, provinces: tuple[str, ...] = HIGH_RISK_PROV
 ROAMING_PLACES = {"vcell": "cell", "vcellular": "cellularflag", "vlac": "lac", "vmsc": "msc", "vcity": "roaming_cityid"}
 
 
+# Columns of the export, in the order that its consumers read them.
+OUTGOING_FEATURES = [
+    "call_sum", "call_per_vcell", "call_per_vcellular", "call_per_vlac", "call_per_vmsc", "call_per_vcity",
+    "dura_sum", "dura_avg", "call_m_sum", "dura_m_sum", "dura_m_avg", "dura_2s", "dura_2s_rate", "dura_3to10s",
+    "dura_3to10s_rate", "call_m_rate", "call_f_sum", "dura_f_sum", "dura_f_avg", "call_f_rate", "call_o_sum",
+    "dura_o_sum", "dura_o_avg", "opp_phone_sum", "call_per_phone", "opp_m_phone_sum", "call_per_m_phone",
+    "opp_m_phone_rate", "opp_f_phone_sum", "call_per_f_phone", "opp_f_phone_rate", "opp_o_phone_sum",
+    "call_per_o_phone", "opp_o_phone_rate", "active_days", "active_rate", "call_max", "call_min", "call_std",
+    "called_hcity_sum", "com_called_hcity", "com_called_hcity_id", "worktime_sum", "worktime_max",
+    "worktime_min", "worktime_std", "call_per_workhour",
+]
+INCOMING_FEATURES = [
+    "called_sum", "called_dura_sum", "called_dura_per_call", "called_m_sum", "called_m_rate", "called_f_sum",
+    "called_f_rate", "called_o_sum",
+]
+FOOTPRINT_FEATURES = [
+    "imei_sum", "com_imei", "vcell_sum", "vcellular_sum", "vlac_sum", "vmsc_sum", "vcity_sum", "com_vcity",
+    "high_risk_prov_sum",
+]
+
+
 def roaming_features(calls: DataFrame, as_of: str, days: int,
                      provinces: tuple[str, ...] = HIGH_RISK_PROVINCES, active: DataFrame | None = None) -> DataFrame:
     """One wide feature row per active subscriber from canonical roaming rows of the window.
@@ -153,5 +174,11 @@ def roaming_features(calls: DataFrame, as_of: str, days: int,
         .join(watchlist_hits(calls, provinces), "phone", "left")
         .join(inc, "phone", "left")
     )
-    return joined.withColumn("called_per_call", _ratio(F.col("called_sum"), F.col("call_sum")))
+    return joined.select(
+        "phone",
+        *OUTGOING_FEATURES,
+        *INCOMING_FEATURES,
+        *FOOTPRINT_FEATURES,
+        _ratio(F.col("called_sum"), F.col("call_sum")).alias("called_per_call"),
+    )
 

@@ -419,7 +419,9 @@ def watchlist_hits(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
     return rops.watchlist_hits(_roaming_window(spark, base, as_of, days))
 
 
-def roaming_call_features(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
-    """The daily roaming feature export: one wide row per active subscriber."""
+def roaming_call_features(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = DAYS,
+                          output: str | None = None) -> DataFrame:
+    """The daily roaming feature export: one row per active subscriber (66 columns), stored over its day's slice."""
     active = ops.active_subscribers(_roaming_window(spark, base, as_of, 1), as_of)
-    return rops.roaming_features(_roaming_window(spark, base, as_of, days), as_of, days, active=active)
+    features = rops.roaming_features(_roaming_window(spark, base, as_of, days), as_of, days, active=active)
+    return files.store(features, "roaming-features", output, lambda rows, path: files.overwrite_slice(rows, path, {"as_of": as_of}))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,3 +185,24 @@ def test_equal_working_spans_on_all_days_do_not_deviate(spark):
     rows = [("p", d, f"{d} {t}") for d in days for t in ("08:00:00", "15:18:00")]
     calls = spark.createDataFrame(rows, "phone string, day string, start_ts string").selectExpr("phone", "date(day) day", "timestamp(start_ts) start_ts")
     assert ops.daily_activity(calls, 15).first().worktime_std < 1e-12
+
+
+def test_feature_exports_are_stored_by_day_and_equal_their_blocks(spark, odd, scratch_dir):
+    for job, width, blocks in [
+        (P.subscriber_call_features, 88, [P.call_volume, P.call_outcomes, P.daily_activity, P.rapid_redials]),
+        (P.roaming_call_features, 66, [P.roaming_call_volume, P.destination_cities]),
+    ]:
+        folder = os.path.join(scratch_dir, job.__name__)
+        for _ in range(2):
+            features = job(spark, odd, output=folder)
+        stored = spark.read.parquet(folder).drop("as_of")
+        assert stored.columns == features.columns and len(stored.columns) == width
+        want = {r.phone: r.asDict() for r in features.collect()}
+        assert {r.phone: r.asDict() for r in stored.collect()} == want and stored.count() == len(want) > 0
+        for block in blocks:
+            rows = {r.phone: r.asDict() for r in block(spark, odd).collect()}
+            shared = [c for c in next(iter(rows.values())) if c in stored.columns]
+            assert len(shared) > 1
+            for phone, row in want.items():
+                if phone in rows:
+                    assert [row[c] for c in shared] == pytest.approx([rows[phone][c] for c in shared], nan_ok=True), block
