@@ -148,6 +148,18 @@ def test_leaks_verbatim_and_reworded(spark):
     assert {r.doc_id: r.item_ids for r in found.where("leaked").collect()} == {0: [0], 1: [1]}
 
 
+def test_leaks_in_most_documents(spark):
+    chance = random.Random(4)
+    words = ["".join(chance.choices("abcdefghij", k=6)) for _ in range(2000)]
+    items = [chance.sample(words, 30) for _ in range(3)]
+    copied = " ".join(chance.sample(words, 40) + items[0] + chance.sample(words, 40))
+    spread = lambda: " ".join(chance.sample(words, 40) + items[1] + chance.sample(words, 40))
+    rows = [(i, [copied, spread(), " ".join(chance.sample(words, 100))][i % 3]) for i in range(150)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {i: [[0], [1], []][i % 3] for i in range(150)}
+
+
 def _pages(spark):
     body = "<header>Site</header><nav>menu</nav><article><h1>T &amp; U</h1><p>One <b>bo</b>ld\n text<p>two {}</article><div class=comments>nice</div><footer>f"
     rows = [(i, f"http://News.example.org/en/{i}", f"<html lang=en>{body.format(i)}") for i in range(4)]
