@@ -99,14 +99,14 @@ def fitted(graded: DataFrame, levels: int) -> tuple[np.ndarray, np.ndarray]:
 
 def grade_documents(
     documents: DataFrame, grades: DataFrame, levels: int, id_col: str = "doc_id", text_col: str = "text",
-    sample: int = TRAINING_DOCUMENTS,
+    sample: int = TRAINING_DOCUMENTS, key_col: str | None = None,
 ) -> DataFrame:
     """Per document: its id, expected_grade, at_least (the probability of grade 1 or better, 2 or better, ...), kept.
 
     ``grades`` has the id and a ``grade`` from 0 to ``levels`` - 1 of some documents; at most about ``sample`` of them
     are used. A document is kept if the top grade is likelier than all others together. Null, empty and blank texts get
     the model's prior grade and are not kept. Rows without id or grade are not learned from; repeated rows are graded
-    alike; other columns are ignored.
+    alike; other columns are ignored. With a ``key_col``, that column is returned in place of the id.
     """
     spark = documents.sparkSession
     known = grades.select(F.col(id_col).alias("id"), F.col("grade").cast("int").alias("grade")).dropna().dropDuplicates(["id"])
@@ -115,6 +115,7 @@ def grade_documents(
     docs = documents.select(F.col(id_col).alias("id"), text_column(F.col(text_col)).alias("text"))
     weights, cuts = fitted(docs.join(F.broadcast(chosen), "id").select("text", "grade"), levels)
     model = spark.sparkContext.broadcast(weights)
+    docs = documents.select(F.col(key_col or id_col).alias("id"), text_column(F.col(text_col)).alias("text"))
     schema = T.StructType([docs.schema["id"], *T.StructType.fromDDL("expected_grade double, at_least array<double>, kept boolean")])
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +128,7 @@ def grade_documents(
                 yield pa.record_batch([
                     batch.column(0).slice(texts.first, len(found)), pa.array(tail.sum(axis=1)), pa.array(tail.tolist(), pa.list_(pa.float64())), pa.array(kept)], schema.names)
 
-    return docs.mapInArrow(grade, schema).withColumnRenamed("id", id_col)
+    return docs.mapInArrow(grade, schema).withColumnRenamed("id", key_col or id_col)
 
 
 def label_grades(labels: DataFrame) -> DataFrame:

@@ -17,36 +17,44 @@ from cellframe.session import run_folder
 from cellframe.sources.tables import read_table
 
 
-def _with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ids are chosen; null is an id like others."""
-    ids = chosen.select(F.col("doc_id").alias("chosen"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key: id and hash of the text, as ids may be null or shared. Keys without an id sort last."""
+    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("version")))
+
+
+def _with_keys(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose keys are chosen."""
+    return keyed.join(chosen.select("key"), "key", "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents that the grading model takes for good text."""
-    graded = grade_documents(docs, label_grades(read_table(spark, base, "labels")), 3)
-    return _with_ids(docs, graded.where("kept"))
+    keyed = _keyed(docs)
+    graded = grade_documents(keyed, label_grades(read_table(spark, base, "labels")), 3, key_col="key")
+    return _with_keys(keyed, graded.where("kept")).drop("key")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one."""
-    first = _with_ids(docs, near_duplicates(docs).where("doc_id <=> component_id"))
-    return first.withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "version"]).drop("version")
+    keyed = _keyed(docs)
+    first = _with_keys(keyed, near_duplicates(keyed, "key").where("key = component_id"))
+    return first.dropDuplicates(["key"]).drop("key")
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut the strings of 200 bytes or more that repeat; documents of which nothing is left go."""
-    cut = remove_repeated_strings(docs).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept")
-    joined = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left").where("cut_id is null or trim(kept) <> ''")
+    keyed = _keyed(docs)
+    cut = remove_repeated_strings(keyed, "key").where("n_removed > 0").select("key", "kept").dropDuplicates(["key"])
+    joined = keyed.join(cut, "key", "left").where("kept is null or trim(kept) <> ''")
     text = F.coalesce("kept", "text")
     return joined.withColumn("text", text).withColumn("n_chars", F.length(text).cast("bigint")).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents that hold no benchmark passage."""
-    leaks = find_leaks(docs, read_table(spark, base, "benchmark"))
-    return _with_ids(docs, leaks.where("not leaked"))
+    keyed = _keyed(docs)
+    leaks = find_leaks(keyed, read_table(spark, base, "benchmark"), "key")
+    return _with_keys(keyed, leaks.where("not leaked")).drop("key")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -24,6 +24,7 @@ from cellframe.llm.suffix_array import permuted_common_prefixes, suffix_array
 from cellframe.llm.url_filter import filter_urls, segment, word_costs
 from cellframe.llm.word_window_dedup import remove_repeated_windows
 from cellframe.llm.wrappers import extract_main_text
+from corpus_pipeline import one_of_each_group, without_benchmarks, without_repeated_strings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, id string, digest int"
@@ -160,6 +161,22 @@ def test_leaks_in_most_documents(spark):
     assert {r.doc_id: r.item_ids for r in found} == {i: [[0], [1], []][i % 3] for i in range(150)}
 
 
+def test_stages_tell_documents_of_one_id_apart(spark, tmp_path):
+    chance = random.Random(6)
+    fresh = lambda n: " ".join("".join(chance.choices("abcdefghij", k=6)) for _ in range(n))
+    item, shared = fresh(30), fresh(60)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = lambda rows: sorted(r.text for r in rows.collect())
+    for own in (None, 7):
+        table = lambda *found, own=own: spark.createDataFrame([(own, x, len(x)) for x in found], "doc_id bigint, text string, n_chars bigint")
+        clean, leaked = fresh(80), fresh(40) + " " + item
+        assert texts(without_benchmarks(spark, table(clean, leaked), str(tmp_path))) == [clean]
+        heads = [fresh(20) for _ in range(3)]
+        cut = texts(without_repeated_strings(spark, table(clean, *(f"{x} {shared}" for x in heads)), ""))
+        assert [x.strip() for x in cut] == sorted([clean, *heads])
+        assert texts(one_of_each_group(spark, table(clean, clean, shared, shared + " more"), "")) in (sorted([clean, shared]), sorted([clean, shared + " more"]))
+
+
 def _pages(spark):
     body = "<header>Site</header><nav>menu</nav><article><h1>T &amp; U</h1><p>One <b>bo</b>ld\n text<p>two {}</article><div class=comments>nice</div><footer>f"
     rows = [(i, f"http://News.example.org/en/{i}", f"<html lang=en>{body.format(i)}") for i in range(4)]
