@@ -7,7 +7,6 @@ unwanted word are examples to block, so words that keep their company count agai
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from collections import Counter
@@ -16,8 +15,8 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cellframe.session import run_folder
 from cellframe.sources.tables import read_table
 
 #: Words of host names that mark a site as unwanted.
@@ -55,18 +54,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def word_counts(pages: DataFrame, html_col: str) -> dict[str, int]:
-    """The most frequent words of the pages, of two to twelve letters a-z; words rarer than 3 in a batch don't count."""
+    """The most frequent words of the pages, of two to twelve letters a-z; words that occur less than 3 times don't count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter[str] = Counter()
             for html in batch.column(0).to_pylist():
                 found.update(_MARKUP.sub(" ", html).lower().split())
-            kept = [(w, n) for w, n in found.items() if n > 2 and 1 < len(w) < 13 and _LETTERS.fullmatch(w)]
+            kept = [(w, n) for w, n in found.items() if 1 < len(w) < 13 and _LETTERS.fullmatch(w)]
             yield pa.record_batch([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
 
     text = pages.select(F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    counted = text.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = text.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 2")
     return {r.word: r.n for r in counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()}
 
 
@@ -105,38 +104,36 @@ def filter_urls(
     costs = spark.sparkContext.broadcast(word_costs(word_counts(pages, html_col), unwanted))
     host, path = host_and_path(F.col(url_col).cast("string"))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    urls = urls.withColumn("path_words", F.lower(F.regexp_replace("path", "[^A-Za-z]+", " ")))
 
     def words(name: str) -> list[str]:
         return [w for run in _LETTERS.findall(name) for w in segment(run[:200], costs.value)]
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(w, bool(set(own) & set(unwanted))) for own in map(words, batch.column(0).to_pylist()) for w in own]
-            yield pa.record_batch([pa.array([w for w, _ in found], pa.string()), pa.array([b for _, b in found], pa.bool_())], ["word", "bad"])
-
-    counted = urls.select("host").distinct().mapInArrow(tokens, "word string, bad boolean").groupBy("word").agg(
-        F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
-    counted = counted.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY)
-    seen = {r.word: (r.bad, r.good) for r in counted.collect()}
-    bad, good = (sum(x[k] for x in seen.values()) + len(seen) + 1 for k in (0, 1))
-    odds = {w: math.log((b + 1) / bad) - math.log((g + 1) / good) for w, (b, g) in seen.items()}
-    model = spark.sparkContext.broadcast((odds | {w: max(odds.get(w, 0), 6.0) for w in unwanted}, math.log(bad / good)))
-    schema = T.StructType([*urls.schema.fields, T.StructField("block_score", T.DoubleType())])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odds, prior = model.value
-
-        @functools.lru_cache(100_000)
-        def evidence(name: str) -> float:
-            return sum(odds.get(w, 0.0) for w in words(name))
-
-        for batch in batches:
-            pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-            scores = [prior + evidence(host) + evidence(re.sub(r"[^A-Za-z]+", " ", path).lower()) for host, path in pairs]
-            yield pa.record_batch([*batch.columns, pa.array(scores, pa.float64())], schema.names)
-
+            names = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            found = [(name, is_host, w, not set(own).isdisjoint(unwanted)) for name, is_host in names for own in [words(name)] for w in own]
+            columns = zip(*found, strict=True) if found else [()] * 4
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, (pa.string(), pa.bool_(), pa.string(), pa.bool_()), strict=True)], ["name", "is_host", "word", "bad"])
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        folder = run_folder(spark, name)
+        table.write.parquet(folder)
+        return spark.read.parquet(folder)  # its size decides how it is joined
+
+    names = urls.select(F.col("host").alias("name"), F.lit(True).alias("is_host")).unionByName(urls.select(F.col("path_words").alias("name"), F.lit(False).alias("is_host")))
+    names = names.groupBy("name").agg(F.max("is_host").alias("is_host"))
+    tokens = stored(names.mapInArrow(split, "name string, is_host boolean, word string, bad boolean"), "address-words")
+    seen = stored(tokens.where("is_host").groupBy("word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")), "evidence")
+    total = seen.agg(F.count("*").alias("words"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).first()
+    bad, good = total.bad + total.words + 1, total.good + total.words + 1
+    odds = F.coalesce(F.log((F.col("seen.bad") + 1) / bad) - F.log((F.col("seen.good") + 1) / good), F.lit(0.0))
+    odds = F.when(F.col("word").isin(*unwanted), F.greatest(odds, F.lit(6.0))).otherwise(odds)
+    scores = stored(tokens.drop("bad").join(seen.alias("seen"), "word", "left").groupBy("name").agg(F.sum(odds).alias("score")), "address-scores")
+    judged = urls.join(scores.toDF("host", "host_score"), "host", "left").join(scores.toDF("path_words", "path_score"), "path_words", "left")
+    score = F.lit(math.log(bad / good)) + F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
+    judged = judged.withColumn("block_score", F.round(score, 9)).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for verdict, rule in rules for x in (rule, verdict)]) if rules else F.create_map().cast("map<string,string>")
-    judged = urls.mapInArrow(score, schema).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     own = F.when(F.col("block_score") > 0, "block").otherwise("allow")
     return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce(verdicts[F.col("rule")], own).alias("verdict"), "block_score")
 

@@ -21,7 +21,7 @@ from cellframe.llm.mixing import mix_sources
 from cellframe.llm.ordinal import grade_documents
 from cellframe.llm.quality_rules import judge_quality
 from cellframe.llm.suffix_array import permuted_common_prefixes, suffix_array
-from cellframe.llm.url_filter import filter_urls, segment, word_costs
+from cellframe.llm.url_filter import filter_urls, segment, word_costs, word_counts
 from cellframe.llm.word_window_dedup import remove_repeated_windows
 from cellframe.llm.wrappers import extract_main_text
 from corpus_pipeline import one_of_each_group, without_benchmarks, without_repeated_strings
@@ -189,6 +189,18 @@ def test_page_texts(spark):
     assert found[2] == ("T & U One bold text two 2", 25) and found[6] == ("plain", 5) and found[4] == found[5] == found[7] == ("", 0)
 
 
+def test_url_words_count_over_all_batches(spark):
+    # made-up pages; each word stands twice on a page, and each page is a batch of its own
+    rows = [(i, "http://better-homes.org/" if i else "http://betterhomes.org/", "better homes better homes") for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(8, "page_id")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        assert word_counts(pages, "html") == {"better": 16, "homes": 16}
+        assert {r.verdict for r in filter_urls(pages).collect()} == {"allow"}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_url_verdicts(spark):
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(_pages(spark)).collect()}
     assert found[0] == ("news.example.org", "/en/0", None, "allow") and found[7] == ("a.b.net", "/fr/x", "net/fr/", "block")
