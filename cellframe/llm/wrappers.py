@@ -34,6 +34,7 @@ ASIDE_NAMES = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split())
 #: Elements that an opening tag of the same kind closes.
 SIBLINGS = frozenset("dd dt li option p td th tr".split())
+#: Depth from which plain elements are part of the one around them; asides and articles stay elements of their own.
 MOST_DEPTH = 60
 _TOKEN = re.compile(
     r"(?is)<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|[^<]+|<")
@@ -50,10 +51,25 @@ class Node:
         self.optional = self.repeated = False
 
 
+def _starts_part(node: Node, stack: list[Node]) -> bool:
+    """Whether a deep element is an article, heading or aside that is in no other deep one of its kind."""
+
+    def kind(x: Node) -> str:
+        tag, *names = x.label.split(" ")
+        if tag in ("article", "main", "h1"):
+            return tag
+        if tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names):
+            return "aside"
+        return "header" if tag == "header" or "header" in names else ""
+
+    return kind(node) != "" and kind(node) not in map(kind, stack[MOST_DEPTH:])
+
+
 def parse(page: str) -> Node:
     """The page's elements and texts; inline markup is part of the text around it."""
     root = Node("")
-    stack, run = [root], []
+    stack, run = [root], []  # the element that takes the text, for each open one
+    opened = [""]  # their tags
 
     def flush() -> None:
         text = " ".join(character.unescape("".join(run)).split())
@@ -71,16 +87,20 @@ def parse(page: str) -> Node:
             continue
         flush()
         if token[2]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].label.partition(" ")[0] == name), 0)
-            del stack[at or len(stack) :]
+            at = next((i for i in range(len(stack) - 1, 0, -1) if opened[i] == name), 0)
+            del stack[at or len(stack) :], opened[at or len(opened) :]
         elif name not in VOID:
-            if name in SIBLINGS and stack[-1].label.partition(" ")[0] == name:
+            if name in SIBLINGS and opened[-1] == name:
                 stack.pop()
+                opened.pop()
             words = {w for x in _NAMES.findall(token[4]) for w in re.findall(r"[a-z]+", x.lower())}
             node = Node(" ".join([name, *sorted(words)]))
+            opened.append(name)
+            if len(stack) >= MOST_DEPTH and not _starts_part(node, stack):
+                stack.append(stack[-1])
+                continue
             stack[-1].children.append(node)
-            if len(stack) < MOST_DEPTH:
-                stack.append(node)
+            stack.append(node)
     flush()
     return root
 

@@ -189,6 +189,13 @@ def test_page_texts(spark):
     assert found[2] == ("T & U One bold text two 2", 25) and found[6] == ("plain", 5) and found[4] == found[5] == found[7] == ("", 0)
 
 
+def test_text_of_deep_pages(spark):
+    deep = "<div>" * 80 + "deep<nav>menu</nav><div class=share>share</div>" + "</div>" * 80
+    page = f"<div><article><p>first</p>{deep}<p>last</p></article></div><footer>f</footer>"
+    found = extract_main_text(spark.createDataFrame([(1, "http://a.org/", page)], "page_id bigint, url string, html string"))
+    assert found.first().text == "first deep last"
+
+
 def test_url_words_count_over_all_batches(spark):
     # made-up pages; each word stands twice on a page, and each page is a batch of its own
     rows = [(i, "http://better-homes.org/" if i else "http://betterhomes.org/", "better homes better homes") for i in range(8)]
