@@ -107,7 +107,7 @@ def filter_urls(
     urls = urls.withColumn("path_words", F.lower(F.regexp_replace("path", "[^A-Za-z]+", " ")))
 
     def words(name: str) -> list[str]:
-        return [w for run in _LETTERS.findall(name) for w in segment(run[:200], costs.value)]
+        return [w for run in _LETTERS.findall(name) for w in segment(run, costs.value)]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

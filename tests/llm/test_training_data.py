@@ -204,6 +204,8 @@ def test_url_words_count_over_all_batches(spark):
     try:
         assert word_counts(pages, "html") == {"better": 16, "homes": 16}
         assert {r.verdict for r in filter_urls(pages).collect()} == {"allow"}
+        long = spark.createDataFrame([(9, f"http://{'better' * 40}casino.org/", "")], pages.schema)
+        assert {r.page_id: r.verdict for r in filter_urls(pages.unionByName(long)).collect()}[9] == "block"
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
