@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +28,10 @@ from cellframe.sources.tables import read_table
 
 #: Bytes above which a text is encoded in pieces, and characters of a piece.
 LONG, PIECE = 1 << 16, 1 << 14
-#: Bytes of short texts encoded at a time.
-_BATCH = 1 << 19
+#: Token ids of short texts handed on at a time.
+_BATCH = 1 << 18
+#: The pattern by which byte-level tokenizers split a text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: How a piece is encoded: as text, as the start of something unsplit, or as its continuation.
 TEXT, UNSPLIT, CONTINUED = 0, 1, 2
 
@@ -41,7 +44,10 @@ def byte_characters() -> str:
 
 
 class ByteBpe:
-    """A tokenizer of the ``tokenizers`` library, read from its JSON, with the steps that joining pieces needs."""
+    """A tokenizer of the ``tokenizers`` library, read from its JSON, with the steps that joining pieces needs.
+
+    Texts are encoded by ``tiktoken``, with the same result several times faster. That needs token ids in merge order.
+    """
 
     def __init__(self, model: str):
         told = json.loads(model)
@@ -50,10 +56,11 @@ class ByteBpe:
             raise ValueError("only byte-level tokenizers without a normalizer or an added first space can join pieces")
         if any(x["lstrip"] or x["rstrip"] or x["single_word"] or " " in x["content"] or "\n" in x["content"] for x in added):
             raise ValueError("added tokens must not depend on the white space around them")
+        merges = [x.split(" ") if isinstance(x, str) else x for x in told["model"]["merges"]]
+        if any(told["model"]["vocab"]["".join(x)] != 256 + i for i, x in enumerate(merges)):
+            raise ValueError("token ids must follow the order of the merges")
         self.added = [x["content"] for x in added]
-        self.whole = Tokenizer.from_str(model)
-        self.whole.no_truncation()
-        self.whole.no_padding()
+        self.split = Tokenizer.from_str(model).pre_tokenizer
         self.merges = Tokenizer.from_str(json.dumps(told | {
             "added_tokens": [], "pre_tokenizer": None, "post_processor": None, "truncation": None, "padding": None}))
         self.characters = byte_characters()
@@ -62,9 +69,11 @@ class ByteBpe:
         self.bytes = [b""] * (max(names.values()) + 1)
         for name, i in names.items():
             self.bytes[i] = name.encode() if name in self.added else bytes(byte[c] for c in name)
+        ranks = {self.bytes[i]: i for i in range(256 + len(merges))}
+        self.texts = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={x["content"]: x["id"] for x in added})
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.int32) for x in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, text: str) -> np.ndarray:
+        return self.texts.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
     def merge(self, data: bytes) -> np.ndarray:
         """Encode bytes that are not split."""
@@ -114,7 +123,7 @@ class ByteBpe:
                     yield from self._unsplit(after, size)
                 return
         begin = 0
-        for _, (a, b) in self.whole.pre_tokenizer.pre_tokenize_str(text):
+        for _, (a, b) in self.split.pre_tokenize_str(text):
             # split alone, white space before the end of a piece may be split differently
             if b - begin > size or text[a:b].isspace():
                 if a > begin:
@@ -137,7 +146,6 @@ def _split(text: str, start: int, end: int, last: bool = False) -> int | None:
 
 @lru_cache(maxsize=2)
 def _tokenizer(model: str) -> ByteBpe:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return ByteBpe(model)
 
 
@@ -163,13 +171,13 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(model.value)
         for batch in batches:
-            texts, first, size = [], 0, 0
+            ids, first, size = [], 0, 0
             for i, text in enumerate(batch.column(1)):
-                texts.append(text.as_py().decode())
-                size += len(texts[-1])
+                ids.append(bpe.encode(text.as_py().decode()))
+                size += len(ids[-1])
                 if size > _BATCH or i == len(batch) - 1:
-                    yield pa.record_batch([batch.column(0).slice(first, len(texts)), _lists(bpe.encode(texts))], schema.names)
-                    texts, first, size = [], i + 1, 0
+                    yield pa.record_batch([batch.column(0).slice(first, len(ids)), _lists(ids)], schema.names)
+                    ids, first, size = [], i + 1, 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(model.value)
@@ -183,7 +191,7 @@ def encode_texts(
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(model.value)
         for batch in batches:
-            ids = [bpe.encode([x])[0] if kind == TEXT else bpe.merge(x.encode())
+            ids = [bpe.encode(x) if kind == TEXT else bpe.merge(x.encode())
                    for kind, x in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.record_batch([batch.column(0), batch.column(1), batch.column(2), _lists(ids)], ["hash", "piece", "kind", "ids"])
 
@@ -225,7 +233,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", text_co
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(model.value)
         for batch in batches:
-            texts = [bpe.decode(x.as_py() or []) for x in batch.column(at)]
+            texts = [bpe.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(at)]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], schema.names)
 
     return kept.mapInArrow(decode, schema)

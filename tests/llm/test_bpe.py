@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 from cellframe.llm.bpe import ByteBpe, decode_ids, encode_texts
 
@@ -26,6 +27,11 @@ def bpe(path) -> ByteBpe:
     return ByteBpe(Path(path).read_text())
 
 
+@pytest.fixture(scope="module")
+def library(path) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def _mixed(n: int) -> list[str]:
     chance = random.Random(n)
     parts = ["the", " ", "  ", "\n", "'", "s", "re", "a", "é", "日", "🙂", "9", "--", "<|endoftext|>", "aaaa", "\t", " ", "ing", "\x1c", "\x85", "."]
@@ -47,10 +53,10 @@ def test_pieces_cover_the_text(bpe):
         assert "".join(x for _, x in bpe.pieces(text, 7)) == text
 
 
-def test_whole_texts_equal_the_library(spark, path, bpe):
+def test_whole_texts_equal_the_library(spark, path, library):
     texts = [None, *ODD, *ODD[5:9], *_mixed(400)]
     table = spark.createDataFrame([(i if i else None, t, 0, "clash") for i, t in enumerate(texts)], "doc_id int, text string, ids int, kind string")
-    want = {i if i else None: bpe.whole.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+    want = {i if i else None: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
     for long in (1 << 16, 9):
         encoded = encode_texts(table, path, long=long, piece=7)
         rows = decode_ids(encoded, path).collect()
@@ -59,8 +65,8 @@ def test_whole_texts_equal_the_library(spark, path, bpe):
     assert encode_texts(table.limit(0), path).count() == 0
 
 
-def test_decoding_equals_the_library(bpe):
+def test_decoding_equals_the_library(bpe, library):
     chance = random.Random(6)
     for _ in range(300):  # most of these are no valid text
         ids = [chance.randrange(50257) for _ in range(20)]
-        assert bpe.decode(ids) == bpe.whole.decode(ids, skip_special_tokens=False)
+        assert bpe.decode(ids) == library.decode(ids, skip_special_tokens=False)
