@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from cellframe.functions.numbers import is_mobile, number_class
 from cellframe.functions.text import MISSING_TOKENS, drop_prefix, whole_number
 from cellframe.functions.times import day_keys, parse_call_time, parse_day
-from cellframe.operators.sequence import with_neighbor
+from cellframe.operators.sequence import trailing_windows, with_last_known, with_neighbor
 
 OUTGOING = "65536"
 INCOMING = "65538"
 # Service numbers whose incoming legs are not subscriber traffic.
 SERVICE_PREFIX = "10010"
 HOME_PROVINCE = "130"
+# Size of the sketches of numbers called, as a power of two.
+PEER_SKETCH_BITS = 13
 
 RAW_CALL_COLUMNS = [
     "phone", "rphone", "subevttype", "starttime", "endtime", "talklen", "result", "reldirection", "roamtype",
@@ -613,3 +615,30 @@ def call_features(calls: DataFrame, as_of: str, days: int, active: DataFrame | N
         *FOOTPRINT_FEATURES,
         _ratio(F.col("called_sum"), F.col("call_sum")).alias("called_per_call"),
     )
+
+
+def peer_summaries(calls: DataFrame) -> DataFrame:
+    """Per subscriber and day, outgoing calls to known numbers and a mergeable sketch of the numbers called."""
+    called = calls.where((F.col("direction") == "out") & F.col("peer").isNotNull())
+    return called.groupBy("day", "phone").agg(F.count("*").alias("calls"), F.hll_sketch_agg("peer", PEER_SKETCH_BITS).alias("reached"))
+
+
+def peer_reach(summaries: DataFrame, days: int = 15) -> DataFrame:
+    """Per subscriber and day with calls in the trailing ``days``: their number and about how many different numbers they reached.
+
+    The standard error of ``peers`` is 1.2 %; small numbers are exact.
+    """
+    numbered = summaries.select("phone", F.unix_date("day").alias("step"), "calls", "reached")
+    merged = {"calls": F.sum("calls"), "reached": F.hll_union_agg("reached")}
+    found = trailing_windows(numbered, ["phone"], "step", days, merged)
+    return found.select("phone", F.date_from_unix_date("step").alias("as_of"), "calls", F.hll_sketch_estimate("reached").alias("peers"))
+
+
+def last_station(calls: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each call with the rail station where its phone was last seen at or before the start of the call.
+
+    ``sightings`` has msisdn, ts and stationname; of several stations at one time, the lowest name counts.
+    """
+    seen = sightings.groupBy(F.col("msisdn").alias("phone"), F.col("ts").alias("start_ts")).agg(F.min("stationname").alias("station"))
+    found = with_last_known(calls.select("phone", "peer", "direction", "start_ts"), seen, "phone", "start_ts", ["station"])
+    return found.select("phone", "peer", "direction", "start_ts", "last.station", F.col("last.start_ts").alias("seen_at"))

@@ -58,7 +58,8 @@ def distinct_samples(complete: DataFrame) -> DataFrame:
     return complete.groupBy(*SAMPLE_KEY).agg(F.min("datasrc").alias("datasrc")).select(*SAMPLE_COLUMNS)
 
 
-def _timed(samples: DataFrame) -> DataFrame:
+def timed_samples(samples: DataFrame) -> DataFrame:
+    """Samples with their start time ``ts``; those without a valid one are left out."""
     return samples.withColumn("ts", parse_leading_time("starttime")).where(F.col("ts").isNotNull())
 
 
@@ -71,7 +72,7 @@ def distance_table(station_km: DataFrame) -> DataFrame:
 
 def attach_distance(samples: DataFrame, station_km: DataFrame) -> DataFrame:
     """Each pair of consecutive samples of a rider with the rail distance between their stations."""
-    timed = _timed(samples)
+    timed = timed_samples(samples)
     pairs = with_neighbor(
         timed, ["msisdn"], SAMPLE_ORDER, ["ts", "stationnum"], bucket=F.date_trunc("hour", "ts")
     ).where(F.col("prev_ts").isNotNull())
@@ -109,7 +110,7 @@ def cohort_samples(samples: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def station_visits(samples: DataFrame) -> DataFrame:
     """Runs of consecutive samples (per rider and day) at one station name, with outer and in-station periods."""
-    timed = _timed(samples).withColumn("day", F.to_date("ts")).withColumn(
+    timed = timed_samples(samples).withColumn("day", F.to_date("ts")).withColumn(
         "prefix", F.substring("stationname", 1, NAME_CHARS)
     )
     keys = ["msisdn", "day"]

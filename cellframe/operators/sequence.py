@@ -134,3 +134,39 @@ def with_value_runs(
     keep = [F.col(f"d.{c}") for c in d.columns if c not in ("__chg", "__local", _BUCKET)]
     run = (F.lit(1) + F.col("t.__offset") + F.col("d.__local")).cast("int").alias(name)
     return joined.select(*keep, run)
+
+
+def with_last_known(events: DataFrame, states: DataFrame, key: str, time: str, values: list[str], unit: str = "hour") -> DataFrame:
+    """Add to each event the latest state of its ``key`` at or before its ``time``, however old: struct ``last``.
+
+    ``states`` has the columns ``key``, ``time`` and ``values``, and one row per key and time; ``last`` holds its time
+    and values, and is null if there is none or the event has no key or time. Both sides are merged in order within
+    each (key, ``unit`` of time); a small table carries the last state of one unit over to the next ones, so a hot key
+    is spread over as many tasks as it has units.
+    """
+    known = F.col(key).isNotNull() & F.col(time).isNotNull()
+    state = F.struct(time, *values)
+    rows = events.where(known).select(F.col(key).alias("__key"), F.col(time).alias("__time"), F.struct("*").alias("event"))
+    facts = states.where(known).select(F.col(key).alias("__key"), F.col(time).alias("__time"), state.alias("state"))
+    both = rows.unionByName(facts, allowMissingColumns=True).withColumn(_BUCKET, F.date_trunc(unit, "__time"))
+    # at the same time, states come first
+    w = Window.partitionBy("__key", _BUCKET).orderBy("__time", F.col("event").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    merged = both.withColumn("last", F.last("state", ignorenulls=True).over(w)).where("event is not null")
+
+    earlier = Window.partitionBy("__key").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    edges = both.groupBy("__key", _BUCKET).agg(F.max("state").alias("edge"))
+    carried = edges.select("__key", _BUCKET, F.last("edge", ignorenulls=True).over(earlier).alias(_CARRY)).where(F.col(_CARRY).isNotNull())
+    found = merged.join(carried, ["__key", _BUCKET], "left").select("event.*", F.coalesce("last", _CARRY).alias("last"))
+    return found.unionByName(events.where(~known), allowMissingColumns=True)
+
+
+def trailing_windows(summaries: DataFrame, keys: list[str], step: str, span: int, merged: dict[str, Column]) -> DataFrame:
+    """For each key and step, ``merged`` over the summaries of that step and the ``span`` - 1 before it.
+
+    ``step`` is a whole number, such as a day, with any number of summaries per key; a row results wherever one of them
+    counts. Summaries are sent once and shared by all windows that overlap them; only bare steps are added.
+    """
+    steps = summaries.select(*keys, F.explode(F.sequence(F.col(step), F.col(step) + span - 1)).alias(step)).distinct()
+    both = summaries.unionByName(steps.withColumn("__step", F.lit(True)), allowMissingColumns=True)
+    w = Window.partitionBy(*keys).orderBy(step).rangeBetween(1 - span, 0)
+    return both.select(*keys, step, "__step", *[v.over(w).alias(k) for k, v in merged.items()]).where("__step").drop("__step")

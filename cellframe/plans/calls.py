@@ -6,12 +6,18 @@ the same results in plain SQL over the raw tables (for DuckDB); the tests compar
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.functions.times import day_keys
 from cellframe.operators import calls as ops
+from cellframe.operators import mobility
 from cellframe.operators import roaming as rops
 from cellframe.operators.segments import segments
+from cellframe.plans.mobility import SIGHTINGS_SQL
+from cellframe.session import run_folder
 from cellframe.sources import files
 from cellframe.sources.tables import read_table, scan_slice as _scan_slice
 
@@ -308,6 +314,34 @@ def subscriber_segments(spark: SparkSession, base: str) -> DataFrame:
     return segments(subscriber_call_features(spark, base), "phone")
 
 
+def call_last_station(spark: SparkSession, base: str) -> DataFrame:
+    """Every call with the rail station where the phone was last seen before it, to place callers under investigation."""
+    samples = mobility.distinct_samples(mobility.complete_samples(read_table(spark, base, "position_samples")))
+    return ops.last_station(canonical_calls(spark, base), mobility.timed_samples(samples))
+
+
+def update_peer_summaries(spark: SparkSession, base: str, days: list[str], folder: str) -> None:
+    """Summarise the calls of these days (yyyyMMdd) by subscriber and store them by day; other days stay as they are."""
+    calls = ops.canonical_calls(_raw(spark, base).where(F.col("day").isin(days)))
+    files.overwrite_partitions(ops.peer_summaries(calls), folder, ["day"])
+
+
+def peer_reach_trend(spark: SparkSession, base: str, start: str = "2024-01-15", end: str = AS_OF, days: int = DAYS,
+                     summaries: str | None = None) -> DataFrame:
+    """For every day, how many numbers each subscriber called over the trailing days, to spot mass callers early.
+
+    ``summaries`` names a folder that ``update_peer_summaries`` keeps up to date; without it, all days are summarised
+    anew. Calls are read for the summaries alone, each day once.
+    """
+    span = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + days
+    if not summaries:
+        summaries = run_folder(spark, "peer-summaries")
+        update_peer_summaries(spark, base, day_keys(end, span), summaries)
+    held = spark.read.schema("phone string, calls bigint, reached binary, day date").parquet(summaries)
+    first = F.date_sub(F.lit(start).cast("date"), days - 1)
+    return ops.peer_reach(held.where(F.col("day").between(first, F.lit(end))), days).where(F.col("as_of").between(start, end))
+
+
 def daily_feature_backfill(
     spark: SparkSession,
     base: str,
@@ -323,8 +357,6 @@ def daily_feature_backfill(
     written in one job partitioned by ``as_of`` with dynamic partition overwrite, so rerunning a range replaces
     exactly those days.
     """
-    import datetime as dt
-
     from cellframe.session import checkpoint_root
 
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
@@ -425,3 +457,18 @@ def roaming_call_features(spark: SparkSession, base: str, as_of: str = AS_OF, da
     active = ops.active_subscribers(_roaming_window(spark, base, as_of, 1), as_of)
     features = rops.roaming_features(_roaming_window(spark, base, as_of, days), as_of, days, active=active)
     return files.store(features, "roaming-features", output, lambda rows, path: files.overwrite_slice(rows, path, {"as_of": as_of}))
+
+CALL_LAST_STATION_SQL = f"""
+WITH c AS ({CANONICAL_CALLS_SQL}), s AS ({SIGHTINGS_SQL})
+SELECT c.phone, c.peer, c.direction, c.start_ts, s.station, s.ts AS seen_at
+FROM c ASOF LEFT JOIN s ON c.phone = s.msisdn AND c.start_ts >= s.ts
+"""
+
+# Exact counts; the job estimates peers.
+PEER_REACH_TREND_SQL = f"""
+WITH c AS ({CANONICAL_CALLS_SQL}),
+d AS (SELECT CAST(unnest(generate_series(DATE '2024-01-15', DATE '2024-01-30', INTERVAL 1 DAY)) AS DATE) AS as_of)
+SELECT phone, as_of, count(*) AS calls, count(DISTINCT peer) AS peers
+FROM c JOIN d ON c.day > d.as_of - 15 AND c.day <= d.as_of
+WHERE direction = 'out' AND peer IS NOT NULL GROUP BY phone, as_of
+"""

@@ -119,6 +119,10 @@ FROM ({COMPLETE_SAMPLES_SQL}) GROUP BY msisdn, starttime, endtime, lon, lat, sta
 """
 _TS = ("CASE WHEN regexp_full_match(substr(starttime, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
        "THEN try_strptime(substr(starttime, 1, 19), '%Y-%m-%d %H:%M:%S') END")
+SIGHTINGS_SQL = f"""
+SELECT msisdn, ts, min(stationname) AS station FROM (SELECT *, {_TS} AS ts FROM ({DISTINCT_SAMPLES_SQL}))
+WHERE ts IS NOT NULL GROUP BY msisdn, ts
+"""
 _ORDER = "ts, endtime, stationnum, stationname, lon, lat"
 
 ATTACH_DISTANCE_SQL = f"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellframe.functions.times import day_keys
 from cellframe.operators import ingest
 from cellframe.operators import security as sec
+from cellframe.operators import traffic
 from cellframe.session import run_folder
 from cellframe.sources import files
 from cellframe.sources.tables import read_table
@@ -102,6 +103,24 @@ def abnormal_traffic_report(
     return files.store(report, "traffic-report", output, lambda rows, path: files.overwrite_slice(rows, path, day))
 
 
+def traffic_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic by day, protocol and device type, with all subtotals and the grand total."""
+    return traffic.traffic_totals(_flows(spark, base))
+
+
+def traffic_percentiles(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = HISTORY_DAYS) -> DataFrame:
+    """Median and upper percentiles of flow bytes per hour of day, as alarm limits that single huge flows don't move."""
+    return traffic.traffic_percentiles(traffic.daily_quantiles(traffic.history(_flows(spark, base), as_of, days)))
+
+
+def traffic_ranking(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """All flows ranked by bytes, stored in order over files that continue one another by name."""
+    output = output or run_folder(spark, "traffic-ranking")
+    ranked = traffic.traffic_ranking(_flows(spark, base), run_folder(spark, "traffic-ranges"))
+    ranked.write.mode("overwrite").parquet(output)
+    return spark.read.schema(ranked.schema).parquet(output)
+
+
 def distinct_flows(spark: SparkSession, base: str) -> DataFrame:
     return _flows(spark, base).distinct()
 
@@ -280,6 +299,23 @@ SELECT starttime, sum(CASE WHEN total > upper THEN total - upper ELSE 0.0 END) A
 FROM b GROUP BY starttime
 """
 
+_BYTES = "try_cast(utraffic AS BIGINT) + try_cast(dtraffic AS BIGINT)"
+
+TRAFFIC_TOTALS_SQL = f"""
+SELECT grouping(day) = 0 AS by_day, grouping(protocol) = 0 AS by_protocol, grouping(devtype) = 0 AS by_devtype,
+       day, protocol, devtype, count(*) AS flows, CAST(coalesce(sum({_BYTES}), 0) AS BIGINT) AS bytes,
+       count(DISTINCT srcip) AS sources
+FROM dpi_flows GROUP BY CUBE (day, protocol, devtype)
+"""
+
+TRAFFIC_RANKING_SQL = f"""
+WITH r AS (SELECT {_BYTES} AS bytes, day, minute, taskid, srcip, dstip FROM dpi_flows WHERE {_BYTES} IS NOT NULL)
+SELECT row_number() OVER w AS position, bytes, sum(bytes) OVER w / nullif(sum(bytes) OVER (), 0) AS running_share,
+       day, minute, taskid, srcip, dstip
+FROM r WINDOW w AS (ORDER BY bytes DESC, day, minute, taskid NULLS FIRST, srcip NULLS FIRST, dstip NULLS FIRST
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 DISTINCT_FLOWS_SQL = "SELECT DISTINCT * FROM dpi_flows"
 
 LOG_SLICE_PREVIEW_SQL = f"""

@@ -21,6 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellframe.operators.sequence import trailing_windows, with_neighbor, with_run_number
+
 ID_TYPE = "decimal(20,0)"
 WHOLE = r"^-?[0-9]+\z"
 RAW_FIELDS = ["deviceId", "tag", "regionId", "tagType", "time", "value"]
@@ -309,3 +311,40 @@ def metric_envelopes(records: DataFrame) -> DataFrame:
     # The head object without its closing brace, then the record lists.
     envelope = F.concat(head.substr(F.lit(1), F.length(head) - 1), F.lit(',"paras":'), paras, F.lit("}"))
     return g.select("f_data_point_id", "f_time", "f_time_type", envelope.alias("envelope"))
+
+
+PANE_SECONDS = 600
+
+
+def trailing_hour(decoded: DataFrame) -> DataFrame:
+    """Per tag and every ten minutes, the summary of the last hour.
+
+    Messages are summarised once in panes of ten minutes, which all windows over them share.
+    """
+    pane = (F.floor(F.unix_seconds("event_ts") / PANE_SECONDS) + 1).alias("pane")
+    panes = decoded.groupBy("tag", pane).agg(
+        F.min("value").alias("least"), F.max("value").alias("most"), F.sum("value").alias("total"),
+        F.count("*").alias("rows"), F.collect_set("device_id").alias("devices"))
+    found = trailing_windows(panes, ["tag"], "pane", 6, {
+        "min_value": F.min("least"), "max_value": F.max("most"), "sum_value": F.sum("total"), "n": F.sum("rows"),
+        "devices": F.collect_list("devices")})
+    n_devices = F.size(F.array_distinct(F.flatten("devices"))).cast("bigint").alias("n_devices")
+    return found.select("tag", F.timestamp_seconds(F.col("pane") * PANE_SECONDS).alias("window_end"), *STAT_COLUMNS[:-1], n_devices)
+
+
+def sessions(decoded: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of messages per tag: a silence of ``gap_minutes`` or more ends a session. The order of arrival doesn't matter.
+
+    Sessions are found on the distinct times of each tag, hour by hour, so a busy tag is spread over many tasks.
+    """
+    times = decoded.select("tag", "event_ts").distinct()
+    hour = F.date_trunc("hour", "event_ts")
+    before = with_neighbor(times, ["tag"], ["event_ts"], ["event_ts"], hour)
+    silent = F.unix_micros("event_ts") - F.unix_micros("prev_event_ts") >= gap_minutes * 60_000_000
+    numbered = with_run_number(before, ["tag"], ["event_ts"], silent, hour, "session").select("tag", "event_ts", "session")
+    fine = decoded.groupBy("tag", "event_ts", "device_id").agg(
+        F.min("value").alias("least"), F.max("value").alias("most"), F.sum("value").alias("total"), F.count("*").alias("rows"))
+    return fine.join(numbered, ["tag", "event_ts"]).groupBy("tag", "session").agg(
+        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"), F.min("least").alias("min_value"),
+        F.max("most").alias("max_value"), F.sum("total").alias("sum_value"), F.sum("rows").alias("n"),
+        F.count_distinct("device_id").alias("n_devices")).drop("session")
