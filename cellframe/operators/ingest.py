@@ -93,14 +93,14 @@ IPS_FIELDS = [
 ]
 
 
-def parse_delimited_lines(lines: DataFrame, names: list[str], sep: str, partition: str | None) -> Parsed:
+def parse_delimited_lines(lines: DataFrame, names: list[str], sep: str, partition: str | None, keep: list[str] | None = None) -> Parsed:
     """Lines with exactly ``len(names)`` fields to columns (text kept, empty as ''); ``partition`` (yyyyMMdd) from
-    received_at when given."""
+    received_at when given. Columns of the lines named in ``keep`` come first."""
     f = _fields(F.col("line"), sep)
     with_f = lines.withColumn("__f", f)
     ok = F.size("__f") == len(names)
     part = [F.date_format("received_at", "yyyyMMdd").alias(partition)] if partition else []
-    rows = with_f.where(ok).select(*[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(names)], *part)
+    rows = with_f.where(ok).select(*(keep or []), *[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(names)], *part)
     return Parsed(rows, _reject(with_f, ok, f"not {len(names)} fields"))
 
 
@@ -188,15 +188,17 @@ IKE_TIME_FORMAT = "MMM d HH:mm:ss:SSS yyyy"
 IKE_BUCKET_LINES = 100_000
 
 
-def parse_ike_blocks(lines: DataFrame) -> DataFrame:
+def parse_ike_blocks(lines: DataFrame, placed: bool = False) -> DataFrame:
     """Dash-separated blocks of ``Label: value`` lines (per file, in line order) to one 22-column row per block.
 
     Block numbers are a running count of separator lines per file, computed per bucket of line numbers so a very
-    large file is numbered by many tasks. Within a block the first occurrence of a label wins.
+    large file is numbered by many tasks. Within a block the first occurrence of a label wins. ``placed`` adds the path,
+    line_no and received_at of each block's first labelled line.
     """
+    place = ["path", "line_no", "received_at"] if placed else []
     sep = F.col("line").rlike(r"^-+\z")
     numbered = with_run_number(
-        lines.select("path", "line_no", "line"),
+        lines.select("path", "line_no", "line", *place[2:]),
         ["path"],
         ["line_no"],
         change=sep,
@@ -206,15 +208,16 @@ def parse_ike_blocks(lines: DataFrame) -> DataFrame:
     pos = F.instr(F.col("line"), ":")
     label = F.regexp_replace(F.lower(F.trim(F.col("line").substr(F.lit(1), pos - 1))), " ", "_")
     value = F.trim(F.col("line").substr(pos + 1, F.lit(1 << 30)))
-    kv = numbered.where(~sep & (pos > 0)).select("path", "block", "line_no", label.alias("label"), value.alias("value"))
+    kv = numbered.where(~sep & (pos > 0)).select("path", "block", "line_no", *place[2:], label.alias("label"), value.alias("value"))
     # Every block with a 'label: value' line gives a row; labels outside the 22 columns are ignored.
-    first = kv.groupBy("path", "block", "label").agg(F.min_by("value", "line_no").alias("value"))
+    at = [F.min(F.struct(*place[1:])).alias("at")] if placed else []
+    first = kv.groupBy("path", "block", "label").agg(F.min_by("value", "line_no").alias("value"), *at)
     blocks = first.groupBy("path", "block").agg(
-        *[F.max(F.when(F.col("label") == lab, F.col("value"))).alias(lab) for lab in IKE_LABELS]
+        *[F.max(F.when(F.col("label") == lab, F.col("value"))).alias(lab) for lab in IKE_LABELS], *[F.min("at").alias("at")] * placed
     )
     ts = F.try_to_timestamp(F.col("time"), F.lit(IKE_TIME_FORMAT))
     return blocks.select(
-        ts.alias("time"), *IKE_LABELS[1:], F.date_format(ts, "yyyyMMdd").alias("pt_d")
+        *(["path", "at.line_no", "at.received_at"] if placed else []), ts.alias("time"), *IKE_LABELS[1:], F.date_format(ts, "yyyyMMdd").alias("pt_d")
     )
 
 

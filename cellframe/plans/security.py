@@ -399,3 +399,19 @@ WITH x AS (
 SELECT * FROM x
 WHERE coalesce(sem_id, ip_source, port, url, language, ea_port, login_mode, app_count, remote_app_count) IS NOT NULL
 """
+
+
+VPN_ATTACK_MATCHES_SQL = """
+WITH l AS (SELECT path, line_no, received_at, line, regexp_full_match(line, '-+') AS sep FROM log_lines WHERE feed = 'ike'),
+b AS (SELECT *, sum(CASE WHEN sep THEN 1 ELSE 0 END) OVER (PARTITION BY path ORDER BY line_no) AS block FROM l),
+kv AS (SELECT path, block, line_no, received_at, replace(lower(trim(substr(line, 1, strpos(line, ':') - 1))), ' ', '_') AS label,
+              trim(substr(line, strpos(line, ':') + 1)) AS value
+       FROM b WHERE NOT sep AND strpos(line, ':') > 0),
+f AS (SELECT path, min(line_no) AS line_no, arg_min(received_at, line_no) AS failed_at,
+             arg_min(value, line_no) FILTER (WHERE label = 'remote_ip') AS remote_ip
+      FROM kv GROUP BY path, block),
+a AS (SELECT path AS alert_path, line_no AS alert_line_no, received_at AS alerted_at, string_split(line, chr(9)) AS x
+      FROM log_lines WHERE feed = 'ips' AND len(string_split(line, chr(9))) = 20)
+SELECT path, line_no, remote_ip, failed_at, alert_path, alert_line_no, alerted_at, x[4] AS event_name, x[6] AS action
+FROM f LEFT JOIN a ON remote_ip = x[5] AND remote_ip <> '' AND abs(epoch_us(failed_at) - epoch_us(alerted_at)) <= 86400000000
+"""

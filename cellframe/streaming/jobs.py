@@ -51,7 +51,13 @@ SUMMARY_COLUMNS = ["tag", "grain", "window_start", "window_end", "min_value", "m
 
 def metric_lines_stream(spark: SparkSession, base: str, table: str = "log_lines", feed: str = "metrics",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing table's metric lines as a stream, from its earliest file.
+    """The landing table's metric lines as a stream (see :func:`log_lines_stream`)."""
+    return log_lines_stream(spark, base, [feed], table, max_files_per_trigger)
+
+
+def log_lines_stream(spark: SparkSession, base: str, feeds: list[str], table: str = "log_lines",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing table's lines of some feeds as a stream, from its earliest file.
 
     The table is ``<base>/<table>.parquet``: a folder of files (a landing zone, read file by file in arrival
     order) or a single file.
@@ -62,7 +68,7 @@ def metric_lines_stream(spark: SparkSession, base: str, table: str = "log_lines"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # a pattern is resolved by the file system of the path, to the folder or to the single file
-    return reader.parquet(os.path.join(base, f"{table}.parque[t]")).where(F.col("feed") == feed)
+    return reader.parquet(os.path.join(base, f"{table}.parque[t]")).where(F.col("feed").isin(feeds))
 
 
 def kafka_lines(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -98,7 +104,7 @@ def write_kafka(envelopes: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-def _run(query_writer, name: str) -> list[dict]:
+def run_stream(query_writer, name: str) -> list[dict]:
     """Run a stream over what is available now and return the progress report of every micro-batch.
 
     A query remembers only its latest reports, so they are gathered while it runs.
@@ -120,7 +126,7 @@ def metric_source(spark: SparkSession, base: str, output: str | None = None,
     lines = metric_lines_stream(spark, base).select(
         F.col("line").alias("value"), "received_at", "path", "line_no"
     )
-    _run(lines.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint),
+    run_stream(lines.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint),
          "metric_source")
     return spark.read.schema(lines.schema).parquet(output)
 
@@ -264,9 +270,9 @@ def run_rollup(
     base_size = next(iter(grains.values()))[0]
     summaries = base_summaries(decoded.rows, base_size)
     writer = summaries.writeStream.outputMode("update").foreachBatch(sink(root, grains, publish))
-    progress = _run(writer.option("checkpointLocation", os.path.join(checkpoint, "rollup")), "metric_rollup")
+    progress = run_stream(writer.option("checkpointLocation", os.path.join(checkpoint, "rollup")), "metric_rollup")
     rejects = decoded.rejects.writeStream.format("parquet").option("path", os.path.join(root, "rejects"))
-    _run(rejects.option("checkpointLocation", os.path.join(checkpoint, "rejects")), "metric_rejects")
+    run_stream(rejects.option("checkpointLocation", os.path.join(checkpoint, "rejects")), "metric_rejects")
     late = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p["stateOperators"])) for p in progress]
     if late:
         report = spark.createDataFrame(late, "batch bigint, dropped bigint")
