@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +20,6 @@ from cellframe.sources.tables import read_table
 
 #: Common words that a language's reference lists.
 COMMON_WORDS = 40
-#: A task reports the words that make up this share of a language's words in a batch.
-COMMON_SHARE = 0.002
 #: Words below which a document is not compared with the references.
 LEAST_WORDS = 50
 #: Jensen-Shannon distances (base 2, 0 to 1) above which a document is rejected.
@@ -87,12 +85,13 @@ def base_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
         window = inside[_repeated(SpanHash(words.hashes).every(3)[inside], text[inside])[0]]
         for k in range(3):
             repeated[window + k] = True
-    ends = np.union1d(np.flatnonzero(data == 10), offsets[1:])  # lines end at \n or with the text
-    starts = np.append(0, ends[:-1])
-    starts = starts + ((data[np.minimum(starts, len(data) - 1)] == 10) & ~np.isin(starts, offsets)) if len(data) else starts
-    lines = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
-    starts, ends = starts[lines], ends[lines]
+    breaks = np.flatnonzero(data == 10)
+    starts = np.union1d(offsets[:-1], breaks + 1)
+    starts = starts[starts < len(data)]
     owner = np.searchsorted(offsets, starts, "right") - 1
+    ends = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, starts)], offsets[owner + 1])
+    lines = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)  # those with a word
+    starts, ends, owner = starts[lines], ends[lines], owner[lines]
     again = _repeated(SpanHash(BYTE_VALUES[data]).of(starts, ends), owner)[1] if len(starts) else np.zeros(0, bool)
     return {
         "n_words": np.diff(words.bounds),
@@ -119,9 +118,8 @@ def references(docs: DataFrame) -> tuple[np.ndarray, list[tuple[np.ndarray, np.n
                     total[name][1].append(words.hashes[(own == name)[text]])
             for name, (classes, words) in total.items():
                 word, times = np.unique(np.concatenate(words), return_counts=True) if words else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-                often = times > COMMON_SHARE * times.sum()
                 found = [*((0, k, n) for k, n in enumerate(classes.tolist())), (2, 0, int(times.sum())),
-                         *((1, w, n) for w, n in zip(word[often].view(np.int64).tolist(), times[often].tolist(), strict=True))]
+                         *((1, w, n) for w, n in zip(word.view(np.int64).tolist(), times.tolist(), strict=True))]
                 names += [name] * len(found)
                 rows += found
             kind, key, times = zip(*rows, strict=True) if rows else ((), (), ())
@@ -130,7 +128,9 @@ def references(docs: DataFrame) -> tuple[np.ndarray, list[tuple[np.ndarray, np.n
 
     counted = docs.where("lang is not null").mapInArrow(count, "lang string, kind int, key bigint, times bigint")
     found: dict[str, list] = {}
-    for row in counted.groupBy("lang", "kind", "key").agg(F.sum("times").alias("times")).orderBy("lang", "kind", F.desc("times"), "key").collect():
+    total = counted.groupBy("lang", "kind", "key").agg(F.sum("times").alias("times"))
+    place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("times"), "key"))
+    for row in total.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).orderBy("lang", "kind", "place").collect():
         found.setdefault(row.lang, [np.zeros(CLASS_COUNT), [], 0])
         if row.kind == 0:
             found[row.lang][0][row.key] = row.times
