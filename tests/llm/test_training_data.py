@@ -196,6 +196,34 @@ def test_text_of_deep_pages(spark):
     assert found.first().text == "first deep last"
 
 
+def _texts_of(spark, *pages: str) -> list[str]:
+    rows = [(i, f"http://site.org/{i}", x) for i, x in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_text_shared_by_a_host_is_left_out(spark):
+    # made-up pages with their menu and copyright line in plain elements; the number of paragraphs differs
+    page = "<body><div>Home News</div><div><h2>Title {0}</h2>{1}</div><div>All rights reserved</div></body>"
+    pages = [page.format(i, "".join(f"<p>part {i} {n}</p>" for n in range(i))) for i in range(6)]
+    assert _texts_of(spark, *pages) == [" ".join([f"Title {i}", *(f"part {i} {n}" for n in range(i))]) for i in range(6)]
+    assert _texts_of(spark, pages[2]) == ["Home News Title 2 part 2 0 part 2 1 All rights reserved"]  # nothing to compare with
+    assert set(_texts_of(spark, pages[2], pages[2])) == {"Home News Title 2 part 2 0 part 2 1 All rights reserved"}
+
+
+def test_marked_articles_stay_whole(spark):
+    # made-up pages: two copies of an article, and comments marked as articles
+    page = "<article><h1>One</h1><p>shared</p></article><article class='comment'>nice {0}</article><div>Ad {0}</div>"
+    assert _texts_of(spark, page.format(1), page.format(2)) == ["One shared"] * 2
+    assert _texts_of(spark, "<nav>menu</nav><div class='search results'>found it</div>") == ["found it"]
+
+
+def test_repeated_pages_and_clashing_columns(spark):
+    rows = [(1, "http://a.org/", "<p>one", "x", 1), (1, "http://a.org/", "<p>one", "y", 2), (2, None, "<p>" + "long " * 50_000, None, None)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string, host int"))
+    assert sorted((r.page_id, r.n_chars) for r in found.collect()) == [(1, 3), (1, 3), (2, 249_999)]
+
+
 def test_url_words_count_over_all_batches(spark):
     # made-up pages; each word stands twice on a page, and each page is a batch of its own
     rows = [(i, "http://better-homes.org/" if i else "http://betterhomes.org/", "better homes better homes") for i in range(8)]
