@@ -1,8 +1,9 @@
 """Filters web addresses by rules, and by the words that their hosts and paths are made of.
 
 Host names are cut into words by the likeliest split under word frequencies of the pages themselves (unigram Viterbi).
-A multinomial naive Bayes model then scores the words of host and path. It learns from all hosts: those with an
-unwanted word are examples to block, so words that keep their company count against a host as well.
+All words of all pages count: each run of letters is joined with the words that occur in it, so no task needs the whole
+vocabulary. A multinomial naive Bayes model then scores the words of host and path. It learns from all hosts: those with
+an unwanted word are examples to block, so words that keep their company count against a host as well.
 """
 
 from __future__ import annotations
@@ -28,8 +29,13 @@ UNWANTED = (
 RULES = (
     ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
 )
-#: Most frequent words of the pages that hosts are split into.
-VOCABULARY = 50_000
+#: Words' weight of the common shares that the shares among hosts to block, and among others, are drawn towards.
+SMOOTHING = 10
+#: Letters from which an unwanted word is looked for within longer runs even if the pages never use it; shorter ones stand
+#: in too many innocent words (`alphabet`, `leads`).
+TELLING_LENGTH = 5
+#: Letters of the longest word that a run is split into.
+MOST_LETTERS = 12
 _LETTERS = re.compile(r"[a-z]+")
 _MARKUP = re.compile(r"(?s)<script.*?</script>|<style.*?</style>|<[^>]*>")
 
@@ -53,41 +59,66 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return out
 
 
-def word_counts(pages: DataFrame, html_col: str) -> dict[str, int]:
-    """The most frequent words of the pages, of two to twelve letters a-z; words that occur less than 3 times don't count."""
+def word_counts(pages: DataFrame, html_col: str) -> DataFrame:
+    """How often the pages use each word (word, n) of two to twelve letters a-z; those that occur less than 3 times don't count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter[str] = Counter()
             for html in batch.column(0).to_pylist():
                 found.update(_MARKUP.sub(" ", html).lower().split())
-            kept = [(w, n) for w, n in found.items() if 1 < len(w) < 13 and _LETTERS.fullmatch(w)]
+            kept = [(w, n) for w, n in found.items() if 1 < len(w) <= MOST_LETTERS and _LETTERS.fullmatch(w)]
             yield pa.record_batch([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
 
     text = pages.select(F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    counted = text.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 2")
-    return {r.word: r.n for r in counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()}
+    return text.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 2")
 
 
-def segment(name: str, costs: dict[str, float]) -> list[str]:
-    """Split a run of letters into words of least total cost; unknown pieces cost more the longer they are."""
+def segment(run: str, costs: dict[str, float], unknown: float, unwanted: Sequence[str] = ()) -> list[str]:
+    """Split a run of letters into words of least total cost; unknown pieces cost more the longer they are.
+
+    An unknown piece that happens to spell an unwanted word is no word of its own: it stays with the piece before or after.
+    """
     best: list[tuple[float, int]] = [(0.0, 0)]
-    unknown = max(costs.values(), default=1.0) + 2
-    for end in range(1, len(name) + 1):
-        best.append(min((best[start][0] + costs.get(name[start:end], unknown * (1 + 0.7 * (end - start))), start) for start in range(max(0, end - 16), end)))
-    words, end = [], len(name)
+    for end in range(1, len(run) + 1):
+        best.append(min((best[start][0] + costs.get(run[start:end], unknown * (1 + 0.7 * (end - start))), start) for start in range(max(0, end - 16), end)))
+    pieces, end = [], len(run)
     while end:
-        words.append(name[best[end][1] : end])
+        pieces.append(run[best[end][1] : end])
         end = best[end][1]
-    return words[::-1]
+    words: list[str] = []
+    join = False
+    for piece in reversed(pieces):
+        chance = piece in unwanted and piece not in costs and len(pieces) > 1
+        if words and (chance or join):
+            words[-1] += piece
+            join = False
+        else:
+            words.append(piece)
+            join = chance
+    return words
+
+
+def split_runs(runs: DataFrame, counts: DataFrame, unwanted: Sequence[str]) -> DataFrame:
+    """The words of each distinct run of letters: (run, words)."""
+    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count("*").alias("words")).first()
+    total, usual = sums.all + 1, max(1, sums.all // max(1, sums.words))
+    starts = runs.select("run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("start"))
+    pieces = starts.select("run", F.explode(F.sequence(F.lit(2), F.lit(MOST_LETTERS))).alias("size"), "start").where("start + size <= length(run) + 1")
+    pieces = pieces.select("run", F.substring("run", F.col("start"), F.col("size")).alias("word")).distinct()
+    known = pieces.join(counts, "word").groupBy("run").agg(F.collect_list("word").alias("known"), F.collect_list("n").alias("counts"))
+    floor = {w: usual for w in unwanted if len(w) >= TELLING_LENGTH}
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = []
+            for run, own, counted in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                found = dict(zip(own or (), counted or (), strict=True))
+                found |= {w: max(n, found.get(w, 0)) for w, n in floor.items()}
+                words.append(segment(run, {w: -math.log(n / (total + n)) for w, n in found.items()}, math.log(total) + 2, unwanted))
+            yield pa.record_batch([batch.column(0), pa.array(words, pa.list_(pa.string()))], ["run", "words"])
 
-def word_costs(counts: dict[str, int], unwanted: Sequence[str]) -> dict[str, float]:
-    """Negative log probability of each word; the unwanted ones are at least as likely as the median word."""
-    middle = sorted(counts.values())[len(counts) // 2] if counts else 1
-    counts = counts | {w: max(counts.get(w, 0), middle) for w in unwanted}
-    total = sum(counts.values())
-    return {w: -math.log(n / total) for w, n in counts.items()}
+    return runs.join(known, "run", "left").select("run", "known", "counts").mapInArrow(split, "run string, words array<string>")
 
 
 def filter_urls(
@@ -101,40 +132,38 @@ def filter_urls(
     ignored.
     """
     spark = pages.sparkSession
-    costs = spark.sparkContext.broadcast(word_costs(word_counts(pages, html_col), unwanted))
-    host, path = host_and_path(F.col(url_col).cast("string"))
-    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    urls = urls.withColumn("path_words", F.lower(F.regexp_replace("path", "[^A-Za-z]+", " ")))
-
-    def words(name: str) -> list[str]:
-        return [w for run in _LETTERS.findall(name) for w in segment(run, costs.value)]
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-            found = [(name, is_host, w, not set(own).isdisjoint(unwanted)) for name, is_host in names for own in [words(name)] for w in own]
-            columns = zip(*found, strict=True) if found else [()] * 4
-            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, (pa.string(), pa.bool_(), pa.string(), pa.bool_()), strict=True)], ["name", "is_host", "word", "bad"])
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         folder = run_folder(spark, name)
         table.write.parquet(folder)
         return spark.read.parquet(folder)  # its size decides how it is joined
 
+    host, path = host_and_path(F.col(url_col).cast("string"))
+    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    urls = urls.withColumn("path_words", F.lower(F.regexp_replace("path", "[^A-Za-z]+", " ")))
     names = urls.select(F.col("host").alias("name"), F.lit(True).alias("is_host")).unionByName(urls.select(F.col("path_words").alias("name"), F.lit(False).alias("is_host")))
     names = names.groupBy("name").agg(F.max("is_host").alias("is_host"))
-    tokens = stored(names.mapInArrow(split, "name string, is_host boolean, word string, bad boolean"), "address-words")
-    seen = stored(tokens.where("is_host").groupBy("word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")), "evidence")
-    total = seen.agg(F.count("*").alias("words"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).first()
-    bad, good = total.bad + total.words + 1, total.good + total.words + 1
-    odds = F.coalesce(F.log((F.col("seen.bad") + 1) / bad) - F.log((F.col("seen.good") + 1) / good), F.lit(0.0))
-    odds = F.when(F.col("word").isin(*unwanted), F.greatest(odds, F.lit(6.0))).otherwise(odds)
-    scores = stored(tokens.drop("bad").join(seen.alias("seen"), "word", "left").groupBy("name").agg(F.sum(odds).alias("score")), "address-scores")
+    names = stored(names.select("name", "is_host", F.explode(F.regexp_extract_all("name", F.lit("([a-z]+)"))).alias("run")), "address-runs")
+    runs = split_runs(names.select("run").distinct(), stored(word_counts(pages, html_col), "page-words"), unwanted)
+    tokens = stored(names.join(runs, "run").select("name", "is_host", F.explode("words").alias("word")), "address-words")
+
+    hosts = tokens.where("is_host")
+    labels = hosts.groupBy("name").agg(F.max(F.col("word").isin(*unwanted)).alias("bad"))
+    seen = stored(hosts.join(labels, "name").groupBy("word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")), "evidence")
+    total = seen.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).first()
+    share = labels.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).first()
+    listed = spark.createDataFrame([(w, 1, 0) for w in sorted(set(unwanted))], "word string, bad bigint, good bigint")  # for those only paths have
+    seen = seen.unionByName(listed).groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    common = SMOOTHING * (F.col("bad") + F.col("good")) / (total.bad + total.good + 1)
+    odds = F.log((F.col("bad") + common) / (total.bad + SMOOTHING)) - F.log((F.col("good") + common) / (total.good + SMOOTHING))
+    scored = tokens.join(seen.select("word", odds.alias("odds")), "word", "left")  # words of paths alone tell nothing
+    scores = stored(scored.groupBy("name").agg(F.sum(F.coalesce("odds", F.lit(0.0))).alias("score")), "address-scores")
+
     judged = urls.join(scores.toDF("host", "host_score"), "host", "left").join(scores.toDF("path_words", "path_score"), "path_words", "left")
-    score = F.lit(math.log(bad / good)) + F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
+    score = F.lit(math.log((share.bad + 1) / (share.good + 1))) + F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
     judged = judged.withColumn("block_score", F.round(score, 9)).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for verdict, rule in rules for x in (rule, verdict)]) if rules else F.create_map().cast("map<string,string>")
-    own = F.when(F.col("block_score") > 0, "block").otherwise("allow")
+    own = F.when((F.col("block_score") > 0) & (F.col("host") != ""), "block").otherwise("allow")
     return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce(verdicts[F.col("rule")], own).alias("verdict"), "block_score")
 
 

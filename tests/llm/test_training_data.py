@@ -21,7 +21,7 @@ from cellframe.llm.mixing import mix_sources
 from cellframe.llm.ordinal import grade_documents
 from cellframe.llm.quality_rules import judge_quality
 from cellframe.llm.suffix_array import permuted_common_prefixes, suffix_array
-from cellframe.llm.url_filter import filter_urls, segment, word_costs, word_counts
+from cellframe.llm.url_filter import filter_urls, segment, word_counts
 from cellframe.llm.word_window_dedup import remove_repeated_windows
 from cellframe.llm.wrappers import extract_main_text
 from corpus_pipeline import one_of_each_group, without_benchmarks, without_repeated_strings
@@ -230,7 +230,7 @@ def test_url_words_count_over_all_batches(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(8, "page_id")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     try:
-        assert word_counts(pages, "html") == {"better": 16, "homes": 16}
+        assert {r.word: r.n for r in word_counts(pages, "html").collect()} == {"better": 16, "homes": 16}
         assert {r.verdict for r in filter_urls(pages).collect()} == {"allow"}
         long = spark.createDataFrame([(9, f"http://{'better' * 40}casino.org/", "")], pages.schema)
         assert {r.page_id: r.verdict for r in filter_urls(pages.unionByName(long)).collect()}[9] == "block"
@@ -242,7 +242,16 @@ def test_url_verdicts(spark):
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(_pages(spark)).collect()}
     assert found[0] == ("news.example.org", "/en/0", None, "allow") and found[7] == ("a.b.net", "/fr/x", "net/fr/", "block")
     assert found[6] == ("cheap-casino.example.org", "", None, "block") and found[4] == found[5] == ("", "", None, "allow")
-    assert segment("newsofday", word_costs({"news": 5, "of": 9, "day": 4, "new": 3}, [])) == ["news", "of", "day"]
+    assert segment("newsofday", {"news": 1.4, "of": 0.8, "day": 1.7, "new": 1.9}, 4) == ["news", "of", "day"]
+
+
+def test_innocent_names_that_hold_unwanted_words(spark):
+    # made-up addresses; the pages use only some of the words
+    names = ["alphabet", "diabetes", "leads", "free-bets", "mycasinohome", "bets", "best-home"]
+    rows = [(i, f"http://{x}.org/", "alpha home my best le dia " * 3) for i, x in enumerate(names)]
+    rows += [(9, None, None)]
+    found = filter_urls(spark.createDataFrame(rows, "page_id bigint, url string, html string")).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in found) == [3, 4, 5]
 
 
 def test_page_languages(spark, sf):
