@@ -135,6 +135,27 @@ def station_visits(samples: DataFrame) -> DataFrame:
     )
 
 
+def travel_companions(visits: DataFrame, min_stations: int = 2, unit_s: int = 600) -> DataFrame:
+    """Pairs of riders whose visits overlapped at ``min_stations`` or more different stations of one day.
+
+    A shared stay begins when the later of the two riders arrives. So each arrival meets the visits that cover its
+    ``unit_s`` seconds at its station, and each shared stay is found once; a busy station is spread over its day.
+    """
+    unit = lambda time: F.floor(F.unix_seconds(time) / unit_s)
+    arrivals = visits.select("day", "station", F.col("msisdn").alias("later"), F.col("ps").alias("met"), unit("ps").alias("unit"))
+    present = visits.select("day", "station", F.col("msisdn").alias("earlier"), "ps", "pe",
+                            F.explode(F.sequence(unit("ps"), unit("pe"))).alias("unit"))
+    first = (F.col("ps") < F.col("met")) | ((F.col("ps") == F.col("met")) & (F.col("earlier") < F.col("later")))
+    together = arrivals.join(present, ["day", "station", "unit"]).where(
+        first & (F.col("met") <= F.col("pe")) & (F.col("earlier") != F.col("later")))
+    return (
+        together.groupBy("day", F.least("earlier", "later").alias("rider_a"), F.greatest("earlier", "later").alias("rider_b"))
+        .agg(F.size(F.collect_set("station")).cast("bigint").alias("stations"),  # at most the stations of the line
+             F.min("met").alias("first_met"), F.max("met").alias("last_met"))
+        .where(F.col("stations") >= min_stations)
+    )
+
+
 def classify_visits(visits: DataFrame) -> DataFrame:
     """Kind (start, middle, transfer, end) and travel direction into and out of each visit; lone visits dropped."""
     keys = ["msisdn", "day"]

@@ -15,6 +15,8 @@ from cellframe.functions.times import day_keys
 from cellframe.operators import calls as ops
 from cellframe.operators import mobility
 from cellframe.operators import roaming as rops
+from cellframe.operators.devices import device_groups, device_uses
+from cellframe.operators.outliers import outlier_scores
 from cellframe.operators.segments import segments
 from cellframe.plans.mobility import SIGHTINGS_SQL
 from cellframe.session import run_folder
@@ -314,6 +316,16 @@ def subscriber_segments(spark: SparkSession, base: str) -> DataFrame:
     return segments(subscriber_call_features(spark, base), "phone")
 
 
+def subscriber_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """How far each active subscriber's calling behaviour departs from the rest, to pick numbers for fraud review."""
+    return outlier_scores(subscriber_call_features(spark, base), "phone")
+
+
+def shared_device_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Subscribers tied together by shared handsets, to find rings of SIM cards behind nuisance calls."""
+    return device_groups(device_uses(canonical_calls(spark, base)))
+
+
 def call_last_station(spark: SparkSession, base: str) -> DataFrame:
     """Every call with the rail station where the phone was last seen before it, to place callers under investigation."""
     samples = mobility.distinct_samples(mobility.complete_samples(read_table(spark, base, "position_samples")))
@@ -472,3 +484,14 @@ SELECT phone, as_of, count(*) AS calls, count(DISTINCT peer) AS peers
 FROM c JOIN d ON c.day > d.as_of - 15 AND c.day <= d.as_of
 WHERE direction = 'out' AND peer IS NOT NULL GROUP BY phone, as_of
 """
+
+SHARED_DEVICE_GROUPS_SQL = f"""
+WITH RECURSIVE d AS (SELECT DISTINCT phone, substr(imei, 1, 14) AS device FROM ({CANONICAL_CALLS_SQL})
+                     WHERE regexp_full_match(substr(imei, 1, 14), '[0-9]{{14}}')),
+t AS (SELECT DISTINCT a.phone, b.phone AS other FROM d a JOIN d b USING (device)),
+r AS (SELECT phone, phone AS reached FROM d UNION SELECT r.phone, t.other FROM r JOIN t ON r.reached = t.phone),
+g AS (SELECT phone, min(reached) AS group_id FROM r GROUP BY phone),
+n AS (SELECT group_id, count(DISTINCT phone) AS phones, count(DISTINCT device) AS devices FROM g JOIN d USING (phone) GROUP BY group_id)
+SELECT phone, group_id, phones, devices, (SELECT count(*) FROM d WHERE d.phone = g.phone) AS own_devices
+FROM g JOIN n USING (group_id)
+"""

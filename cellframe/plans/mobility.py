@@ -83,6 +83,11 @@ def rail_line_load(spark: SparkSession, base: str) -> DataFrame:
     return mob.line_load(_classified(spark, base), _km(spark, base))
 
 
+def travel_companions(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of riders who were at the same stations at the same time, to find people who travel together."""
+    return mob.travel_companions(_visits(spark, base))
+
+
 def split_turnarounds(spark: SparkSession, base: str) -> DataFrame:
     return mob.split_turnarounds(_classified(spark, base))
 
@@ -184,6 +189,14 @@ SELECT msisdn, day, visit_no, station, stationnum, ps, pe, ss, se,
 FROM v WHERE cnt > 1
 """
 
+TRAVEL_COMPANIONS_SQL = f"""
+WITH v AS ({STATION_VISITS_SQL}),
+m AS (SELECT a.day, a.msisdn AS rider_a, b.msisdn AS rider_b, a.station, greatest(a.ps, b.ps) AS met
+      FROM v a JOIN v b ON a.day = b.day AND a.station = b.station AND a.msisdn < b.msisdn AND a.ps <= b.pe AND b.ps <= a.pe)
+SELECT day, rider_a, rider_b, count(DISTINCT station) AS stations, min(met) AS first_met, max(met) AS last_met
+FROM m GROUP BY day, rider_a, rider_b HAVING count(DISTINCT station) > 1
+"""
+
 SPLIT_TURNAROUNDS_SQL = f"""
 WITH c AS ({CLASSIFY_VISITS_SQL})
 SELECT msisdn, day, visit_no, kind, dir_in AS direction FROM c WHERE dir_in IS NOT NULL
