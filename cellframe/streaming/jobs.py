@@ -12,13 +12,14 @@ Rollup
 variant) with a zero-delay event-time watermark, in update mode, so every micro-batch emits the base windows it
 changed and rows of already closed windows are dropped by the watermark. Its ``foreachBatch`` sink
 
-1. stores the changed base summaries (with their device sets) under ``base/batch=<id>``, partitioned by UTC day;
-   everything after that reads the stored rows, so the aggregation runs once per micro-batch;
+1. stores the changed base summaries (with their device sets) under ``changed/batch=<id>`` and by UTC day under
+   ``base/day=<day>/batch=<id>``; everything after that reads the stored rows, so the aggregation runs once per
+   micro-batch, and only the folders of the days nearby, however long the stream has run;
 2. merges, per grain, all windows of the days that the batch touched from the latest stored base summaries;
 3. replaces these days in the grain's summaries, coded records and envelopes.
 
 Each output so holds one row per identity at any time. A replayed batch (after a failure or a restart from the
-checkpoint) rewrites its own base folder and derives the same days again: nothing twice, nothing lost.
+checkpoint) rewrites its own folders and derives the same days again: nothing twice, nothing lost.
 
 Messages that cannot be decoded go to ``rejects``, and each run adds the number of rows that every micro-batch
 dropped as late to ``late``.
@@ -181,10 +182,10 @@ class RollupSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.store_changed(batch, batch_id)
-        first, last = changed.agg(F.min("day"), F.max("day")).first()
-        if first is None:
+        touched = {row.day for row in changed.select("day").distinct().collect()}
+        if not touched:
             return
-        base = self.latest_base(changed, first, last)
+        base = self.latest_base(changed, touched)
         for grain, (size, offset) in self.grains.items():
             start = F.to_date(_grain_window("window_start", size, offset).start)
             days = changed.select(start.alias("day")).distinct()
@@ -192,20 +193,20 @@ class RollupSink:
 
     def store_changed(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's base windows as stored, so that the stateful aggregation is not run again."""
-        folder = self.path("base", f"batch={batch_id}")
+        folder = self.path("changed", f"batch={batch_id}")
         rows = batch.withColumn("day", F.to_date("window_start"))
-        rows.write.mode("overwrite").partitionBy("day").parquet(folder)
-        return batch.sparkSession.read.schema(rows.schema).parquet(folder)
-
-    def stored_base(self, like: DataFrame) -> DataFrame:
-        """All stored versions of base windows, with the ``batch`` and ``day`` of their folders."""
-        schema = StructType([*like.drop("day").schema, StructField("batch", LongType()), StructField("day", DateType())])
-        return like.sparkSession.read.schema(schema).parquet(self.path("base"))
-
-    def latest_base(self, changed: DataFrame, first: date, last: date) -> DataFrame:
-        """The latest version of each base window from the day before ``first`` to the day after ``last``."""
-        near = F.col("day").between(F.lit(first - timedelta(days=1)), F.lit(last + timedelta(days=1)))
-        return latest_per_key(self.stored_base(changed).where(near).drop("day"), ["tag", "window_start"])
+        rows.write.mode("overwrite").parquet(folder)
+        changed = batch.sparkSession.read.schema(rows.schema).parquet(folder)
+        overwrite_partitions(changed.withColumn("batch", F.lit(batch_id).cast("bigint")), self.path("base"), ["day", "batch"])
+        return changed
+
+    def latest_base(self, changed: DataFrame, days: set[date]) -> DataFrame:
+        """The latest version of each base window of these days and the ones beside them; no other folders are listed."""
+        near = sorted({str(day + timedelta(days=n)) for day in days for n in (-1, 0, 1)})
+        schema = StructType([*changed.drop("day").schema, StructField("day", DateType()), StructField("batch", LongType())])
+        reader = changed.sparkSession.read.schema(schema).option("basePath", self.path("base"))
+        versions = reader.parquet(self.path("base", f"day={{{','.join(near)}}}"))
+        return latest_per_key(versions.drop("day"), ["tag", "window_start"])
 
     def replace_days(self, days: DataFrame, rows: DataFrame, grain: str) -> None:
         """Put all summaries of some days in place, and the records and envelopes made from them."""
@@ -233,17 +234,19 @@ class ProgressiveSink(RollupSink):
     """
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        reached = lambda number: self.path("reached", f"batch={number}")
         # event time that earlier batches reached, to the base window; hours end where base windows start
-        before = None
-        if batch_id:
-            earlier = self.stored_base(batch).where(F.col("batch") < batch_id)
-            before = earlier.agg(F.max("window_start")).first()[0]
+        before = spark.read.schema("until timestamp").parquet(reached(batch_id - 1)).first().until if batch_id else None
         is_open = F.col("window_end") > before if before else F.lit(True)
         changed = self.store_changed(batch.where(is_open), batch_id)
-        first, last, now = changed.agg(F.min("day"), F.max("day"), F.max("window_start")).first()
-        if first is None:
+        now = changed.agg(F.max("window_start")).first()[0]
+        until = max(filter(None, (before, now)), default=None)
+        spark.createDataFrame([(until,)], "until timestamp").coalesce(1).write.mode("overwrite").parquet(reached(batch_id))
+        if now is None:
             return
-        base = self.latest_base(changed, min(first, before.date()) if before else first, last)
+        touched = {row.day for row in changed.select("day").distinct().collect()}
+        base = self.latest_base(changed, touched | ({before.date()} if before else set()))
         (ten, ten_at), (hour, hour_at), (day, day_at) = self.grains.items()
         running = changed.select("tag", _grain_window("window_start", *day_at).start.alias("window_start")).distinct()
         steps = [
