@@ -30,7 +30,8 @@ def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
     ends = np.cumsum(sizes + 1) - 1
     text[ends] = 1
     text[-1] = 0
-    before, common = permuted_common_prefixes(text, suffix_array(text, 258, length), length)
+    # ordered by all their symbols: what is known of one suffix is carried to the next only if both orders agree
+    before, common = permuted_common_prefixes(text, suffix_array(text, 258, len(text)), length)
     inside = np.zeros(len(text), bool)
     starts = ends - sizes
     for a, b in zip(starts.tolist(), (ends - length + 1).tolist(), strict=True):

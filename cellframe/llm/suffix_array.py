@@ -111,6 +111,7 @@ def _in_buckets(suffixes: np.ndarray, text: np.ndarray, symbols: int) -> list[np
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, enough: int) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix, in text order: the one before it in the suffix array, and how much the two have in common.
 
+    ``order`` must be complete: suffixes that agree in any number of symbols must still be sorted by the rest.
     Common prefixes are exact up to ``enough`` symbols; longer ones count as that, those below half of it as 0. From
     one place to the next the common prefix shrinks by one unless the symbols before differ, so only such places, and
     each ``enough``-th one, are measured, by bisection on hashes.

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellframe.llm import repeats
-from cellframe.llm.byte_string_dedup import remove_repeated_strings
+from cellframe.llm.byte_string_dedup import remove_repeated_strings, repeated_starts
 from cellframe.llm.decontamination import find_leaks
 from cellframe.llm.jaccard_join import link_region, near_duplicates
 from cellframe.llm.language import identify_languages
@@ -83,6 +83,20 @@ def test_suffix_arrays_match_sorting():
             assert before[b] == a and common[b] == (min(n, 5) if n >= 2 else 0)
 
 
+def test_long_repeats_that_part_late():
+    for seed in range(40):
+        chance = random.Random(seed)
+        words = ["".join(chance.choices("abcdefgh", k=chance.randint(1, 8))) for _ in range(30)]
+        fresh = lambda n: " ".join(chance.choices(words, k=n)).encode()
+        base, strings = fresh(400), []
+        for _ in range(4):
+            at = chance.randrange(len(base) - 300)
+            strings.append(fresh(chance.randint(0, 60)) + base[at : at + chance.randint(190, 900)] + fresh(chance.randint(0, 60)))
+        seen = Counter(s[i : i + 200] for s in strings for i in range(len(s) - 199))
+        want = [[i for i in range(len(s) - 199) if seen[s[i : i + 200]] > 1] for s in strings]
+        assert [x.tolist() for x in repeated_starts(strings, 200)] == want
+
+
 def test_near_duplicates(docs):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).where("doc_id is not null").collect()}
     assert [found[i][1] for i in range(15)] == [0, 1, 2, 3, 3, 5, 5, 5, 8, 9, 10, 11, 12, 13, 3]
