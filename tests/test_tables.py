@@ -12,6 +12,7 @@ from cellframe.operators import tables as tb
 from cellframe.plans import lineage as L
 from cellframe.plans import prepare as PR
 from cellframe.plans import tables as T
+from cellframe.sources.files import append_partitions, read_partitioned
 from compare import assert_same, duck
 
 CASES = [
@@ -145,3 +146,17 @@ def test_dataset_impact_follows_all_links(spark):
         ("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("b", "c", 1), ("b", "b", 2), ("b", "d", 2), ("c", "b", 1),
         ("c", "d", 1), ("c", "c", 2), ("x", "c", 1), ("x", "b", 2), ("x", "d", 2), ("s", "s", 1)}
     assert L.lin.dataset_impact(lineage.limit(0)).count() == 0
+
+
+def test_many_small_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    path = str(tmp_path / "slices")
+    rows = spark.range(100).selectExpr("id", "'20240101' AS day", "lpad(id, 4, '0') AS minute")
+    append_partitions(rows, path, ["day", "minute"], small=True)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list the partitions")
+    stored = read_partitioned(spark, path, rows.schema)
+    context.setJobGroup("reading", "read the rows")
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+    assert sorted(stored.collect()) == sorted(rows.collect())
