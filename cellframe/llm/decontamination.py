@@ -1,14 +1,14 @@
 """Finds benchmark passages in documents, reworded ones included, by latent semantic retrieval.
 
 Passages are TF-IDF vectors over the benchmark's words, reduced by a randomised singular value decomposition that is
-fitted on benchmark items and a bounded sample of passages. Every passage of every document is then compared with all
+fitted on the passages of all documents and of the benchmark items. Every passage of every document is then compared with all
 items by cosine; candidates must share a long common subsequence of words with the item, and its answer. Words weigh by
 how few documents have them outside of item text, so a passage that many documents copy is found like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +23,12 @@ from cellframe.sources.tables import read_table
 #: Words from one passage's start to the next, and of a passage: two steps.
 STEP = 16
 PASSAGE = 2 * STEP
-#: Dimensions of the latent space, and passages that it is fitted on besides the items.
-RANK, SAMPLE = 256, 4000
+#: Dimensions of the latent space, and columns into which the table of common terms is folded.
+RANK, COLUMNS = 256, 512
+#: Weight of all items in the latent space, as a share of that of all passages: what is rare in documents must fit in too.
+ITEM_SHARE = 0.2
+#: Pieces in which tasks pass on their tables, and tasks that add them up.
+PIECES, ADDERS = 256, 32
 #: Least cosine of a candidate, least share of the item's words in the common subsequence, and of its words' weight found.
 LEAST_COSINE, LEAST_COMMON, LEAST_WEIGHT = 0.3, 0.6, 0.5
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -65,66 +69,87 @@ def read_benchmark(items: DataFrame, id_col: str, text_col: str, answer_col: str
     return Benchmark([r.id for r in rows], [_numbers(x, terms) for x in words], [_numbers(x, terms) for x in answers], terms)
 
 
-def corpus_statistics(docs: DataFrame, known: Benchmark) -> tuple[np.ndarray, int, list[np.ndarray]]:
-    """Documents that have each term, the number of documents, and the sample of passages as term numbers.
+def total_of(docs: DataFrame, size: int, add: Callable[[np.ndarray, Texts], None]) -> np.ndarray:
+    """The cells that ``add`` fills from all texts. Each task fills its own; they are added up piece by piece in tasks."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for texts in texts_of(batch.column(0)):
+                add(total, texts)
+        for piece, values in enumerate(np.array_split(total.astype(np.float32), PIECES)):
+            yield pa.record_batch([pa.array([piece]), pa.array([values.tobytes()], pa.binary())], ["piece", "cells"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, cells in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[piece] = sums.get(piece, 0.0) + np.frombuffer(cells.as_buffer(), np.float32).astype(np.float64)
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["piece", "cells"])
+
+    schema = "piece bigint, cells binary"
+    pieces = dict(docs.select("text").mapInArrow(fill, schema).repartition(ADDERS, "piece").mapInArrow(merge, schema).collect())
+    return np.frombuffer(b"".join(pieces[x] for x in sorted(pieces)), np.float64) if pieces else np.zeros(size)
+
+
+def add_common_terms(table: np.ndarray, number: np.ndarray, bounds: np.ndarray) -> None:
+    """Add, for each passage and any two of its terms, the product of their shares in the passage's unit vector.
+
+    Rows are first terms and columns second ones. With more terms than columns, terms share columns with random signs. The
+    last row counts the passages.
+    """
+    size, width = len(table) - 1, table.shape[1]
+    at = np.flatnonzero(number >= 0)
+    if not len(at):
+        return
+    chance = np.random.default_rng(11)
+    column, sign = chance.permutation(size) % width, chance.choice([-1.0, 1.0], size)
+    cuts = np.diff(bounds) // PASSAGE + 1
+    text = np.repeat(np.arange(len(cuts)), np.diff(bounds))[at]
+    keys, times = np.unique(((np.cumsum(cuts) - cuts)[text] + (at - bounds[text]) // PASSAGE) * size + number[at], return_counts=True)
+    passage, term = np.divmod(keys, size)
+    starts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
+    count = np.diff(np.append(starts, len(term)))
+    value = times / np.repeat(np.sqrt(np.add.reduceat(times * times, starts)), count)
+    start, count = np.repeat(starts, count), np.repeat(count, count)
+    other = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+    np.add.at(table.reshape(-1), np.repeat(term * width, count) + column[term][other], np.repeat(value, count) * (value * sign[term])[other])
+    table[-1, 0] += len(starts)
+
+
+def corpus_statistics(docs: DataFrame, known: Benchmark) -> tuple[np.ndarray, int, np.ndarray]:
+    """Documents that have each term, the number of documents, and which terms their passages have in common.
 
     A word beside the same neighbour as in an item is not counted: copies of an item don't make its words common.
     """
     terms = known.terms
-    pairs = np.unique(np.concatenate([x[:-1] * len(terms) + x[1:] for x in known.words]))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, rows, sample = np.zeros(len(terms), np.int64), 0, []
-        for batch in batches:
-            for texts in texts_of(batch.column(0)):
-                hashes, bounds = _words(texts)
-                number = _numbers(hashes, terms)
-                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                first = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0) & (text[:-1] == text[1:]))
-                first = first[_numbers(number[first] * len(terms) + number[first + 1], pairs) >= 0]
-                own = number >= 0
-                own[first] = own[first + 1] = False
-                counts += np.bincount(np.unique(text[own] * len(terms) + number[own]) % max(len(terms), 1), minlength=len(terms))
-                rows += len(bounds) - 1
-                starts = np.arange(0, max(len(number) - PASSAGE, 0), PASSAGE)
-                for at in starts[np.argsort(hashes[starts])[:8]].tolist():  # chosen by content
-                    passage = number[at : at + PASSAGE]
-                    sample.append((int(hashes[at] >> np.uint64(1)), passage[passage >= 0].astype(np.int64).tobytes()))
-            sample = sorted(sample)[:SAMPLE]
-        yield pa.record_batch([pa.array([-rows - 1, *(k for k, _ in sample)], pa.int64()), pa.array([counts.tobytes(), *(x for _, x in sample)], pa.binary())], ["key", "found"])
-
-    found = docs.select("text").mapInArrow(gather, "key bigint, found binary").persist()
-    found.count()  # all tasks at once; the iterator below takes one after another
-    counts, rows = np.zeros(len(terms), np.int64), 0
-    for row in found.where("key < 0").toLocalIterator():
-        counts, rows = counts + np.frombuffer(row.found, np.int64), rows - row.key - 1
-    sample = [np.frombuffer(r.found, np.int64) for r in found.where("key >= 0").orderBy("key", "found").limit(SAMPLE).collect()]
-    found.unpersist()
-    return counts, rows, sample
-
-
-def latent_space(spark: SparkSession, passages: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Term vectors (terms x rank) of the leading singular space of weighted passages, by two distributed passes."""
-    size = len(weights)
-    rank = min(RANK, size, len(passages))
-    basis = np.linalg.qr(np.random.default_rng(11).standard_normal((size, rank)))[0] if rank else np.zeros((size, 0))
-    rows = spark.createDataFrame([(p.tobytes(),) for p in passages], "terms binary").repartition(8)
-    for _ in range(2):
-        shared = spark.sparkContext.broadcast(basis)
-
-        def project(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shared.value.shape)
-            for batch in batches:
-                for item in batch.column(0).to_pylist():
-                    terms, times = np.unique(np.frombuffer(item, np.int64), return_counts=True)
-                    vector = weights[terms] * times
-                    vector = vector / max(np.linalg.norm(vector), 1e-9)
-                    total[terms] += np.outer(vector, vector @ shared.value[terms])
-            yield pa.record_batch([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
-
-        parts = rows.mapInArrow(project, "part binary").toLocalIterator() if rank else []
-        basis = np.linalg.qr(sum((np.frombuffer(r.part, np.float32).reshape(size, rank) for r in parts), np.zeros((size, rank))))[0]
-    return basis * weights[:, None]
+    size = len(terms)
+    pairs = np.unique(np.concatenate([x[:-1] * size + x[1:] for x in known.words]))
+    shape = (size + 1, max(min(COLUMNS, size), 1))
+
+    def add(cells: np.ndarray, texts: Texts) -> None:
+        counts, common = cells[: size + 1], cells[size + 1 :].reshape(shape)
+        hashes, bounds = _words(texts)
+        number = _numbers(hashes, terms)
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        first = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0) & (text[:-1] == text[1:]))
+        first = first[_numbers(number[first] * size + number[first + 1], pairs) >= 0]
+        own = number >= 0
+        own[first] = own[first + 1] = False
+        counts[:-1] += np.bincount(np.unique(text[own] * size + number[own]) % max(size, 1), minlength=size)
+        counts[-1] += len(bounds) - 1
+        add_common_terms(common, number, bounds)
+
+    found = total_of(docs, (size + 1) * (1 + shape[1]), add)
+    return found[:size], int(found[size]), found[size + 1 :].reshape(shape)
+
+
+def latent_space(known: Benchmark, common: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Term vectors (terms x rank) of the leading singular space of all passages and items, by their weighted terms."""
+    items = np.zeros(common.shape)
+    add_common_terms(items, np.concatenate(known.words), np.cumsum([0, *map(len, known.words)]))
+    table = common[:-1] + items[:-1] * max(4.0, ITEM_SHARE * common[-1, 0] / max(items[-1, 0], 1))
+    return np.linalg.svd(table * weights[:, None], full_matrices=False)[0][:, :RANK] * weights[:, None]
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -172,10 +197,10 @@ def find_leaks(
     if not known.ids:
         none = F.array().cast(T.ArrayType(item_type))
         return docs.select(F.col("id").alias(id_col), F.lit(False).alias("leaked"), none.alias("item_ids"))
-    counts, rows, sample = corpus_statistics(docs, known)
+    counts, rows, common = corpus_statistics(docs, known)
     weights = np.log((rows + 1) / (counts + 1)) + 0.1
-    space = latent_space(spark, [*known.words * 4, *sample], weights).astype(np.float32)  # the items must fit in
-    vectors = _unit(np.array([space[x].sum(axis=0) for x in known.words]).reshape(-1, space.shape[1]))
+    space = latent_space(known, common, weights).astype(np.float32)
+    vectors = _unit(np.array([space[x].sum(axis=0) for x in known.words]).reshape(len(known.words), space.shape[1]))
     model = spark.sparkContext.broadcast((known, space, vectors, weights))
     item_arrow = pa.list_(pa.string() if isinstance(item_type, T.StringType) else pa.int64())
     schema = T.StructType([docs.schema["id"], T.StructField("leaked", T.BooleanType()), T.StructField("item_ids", T.ArrayType(item_type))])

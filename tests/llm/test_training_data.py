@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellframe.llm import repeats
 from cellframe.llm.byte_string_dedup import remove_repeated_strings, repeated_starts
+from cellframe.llm import decontamination
 from cellframe.llm.decontamination import find_leaks
 from cellframe.llm.jaccard_join import link_region, near_duplicates
 from cellframe.llm.language import identify_languages
@@ -175,6 +176,35 @@ def test_leaks_in_most_documents(spark):
     assert {r.doc_id: r.item_ids for r in found} == {i: [[0], [1], []][i % 3] for i in range(150)}
 
 
+def test_latent_space_is_fitted_on_every_passage(spark, monkeypatch):
+    chance, topics = random.Random(3), [[f"{t}{i}" for i in range(8)] for t in "abcde"]
+    texts = [" ".join(chance.choices(topics[min(i % 15, 4)], k=decontamination.PASSAGE * 9 + 5)) for i in range(600)]
+    items = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(topics)], "item_id bigint, text string")
+    known = decontamination.read_benchmark(items, "item_id", "text", None)
+    weights = np.linspace(1, 2, len(known.terms))
+
+    def common(words):
+        counts = np.array([np.bincount(x, minlength=len(weights)) for x in words])
+        unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+        return unit.T @ unit
+
+    terms = {word: number for own, numbers in zip(topics, known.words, strict=True) for word, number in zip(own, numbers, strict=True)}
+    numbers = [[terms[word] for word in text.split()] for text in texts]
+    passages = [x[at : at + decontamination.PASSAGE] for x in numbers for at in range(0, len(x), decontamination.PASSAGE)]
+    assert len(passages) == 6000
+    want = common(passages) + common(known.words) * 0.2 * len(passages) / len(topics)
+    monkeypatch.setattr(decontamination, "RANK", 5)
+    docs = spark.createDataFrame([(x.encode(),) for x in texts], "text binary").repartition(5)
+    found = decontamination.latent_space(known, decontamination.corpus_statistics(docs, known)[2], weights) / weights[:, None]
+    leading = np.linalg.svd(want * weights[:, None])[0][:, :5]
+    assert np.allclose(found @ found.T, leading @ leading.T, atol=1e-4)
+
+
+def test_items_without_words_are_never_found(spark):
+    documents = spark.createDataFrame([(1, "some words !!!")], "doc_id bigint, text string")
+    assert find_leaks(documents, spark.createDataFrame([(1, "!!!")], "item_id bigint, text string")).where("leaked").isEmpty()
+
+
 def test_stages_tell_documents_of_one_id_apart(spark, tmp_path):
     chance = random.Random(6)
     fresh = lambda n: " ".join("".join(chance.choices("abcdefghij", k=6)) for _ in range(n))
