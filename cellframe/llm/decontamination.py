@@ -111,9 +111,13 @@ def add_common_terms(table: np.ndarray, number: np.ndarray, bounds: np.ndarray)
     starts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
     count = np.diff(np.append(starts, len(term)))
     value = times / np.repeat(np.sqrt(np.add.reduceat(times * times, starts)), count)
-    start, count = np.repeat(starts, count), np.repeat(count, count)
-    other = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
-    np.add.at(table.reshape(-1), np.repeat(term * width, count) + column[term][other], np.repeat(value, count) * (value * sign[term])[other])
+    for first in range(0, len(starts), 2000):  # a long text has very many pairs of terms
+        many = count[first : first + 2000]
+        here = slice(starts[first], starts[first] + many.sum())
+        own, share, start = term[here], value[here], np.repeat(np.cumsum(many) - many, many)
+        many = np.repeat(many, many)
+        other = np.arange(many.sum()) + np.repeat(start - np.cumsum(many) + many, many)
+        np.add.at(table.reshape(-1), np.repeat(own * width, many) + column[own][other], np.repeat(share, many) * (share * sign[own])[other])
     table[-1, 0] += len(starts)
 
 
