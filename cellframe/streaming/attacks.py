@@ -87,6 +87,6 @@ def vpn_attack_matches(spark: SparkSession, base: str, root: str | None = None,
     root = root or run_folder(spark, "vpn-attacks")
     checkpoint = checkpoint or run_folder(spark, "vpn-attacks-checkpoint")
     lines = log_lines_stream(spark, base, ["ike", "ips"], max_files_per_trigger=max_files_per_trigger)
-    run_stream(lines.writeStream.foreachBatch(AttackSink(root)).option("checkpointLocation", checkpoint), "vpn_attack_matches")
+    run_stream(spark, lines.writeStream.foreachBatch(AttackSink(root)).option("checkpointLocation", checkpoint), "vpn_attack_matches")
     stored = [spark.read.schema(schema).option("ignoreMissingFiles", True) for schema in (FAILURES, ALERTS)]
     return match_attacks(stored[0].parquet(os.path.join(root, "failures*")), stored[1].parquet(os.path.join(root, "alerts")))

@@ -33,6 +33,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from cellframe.session import run_folder
@@ -105,12 +106,27 @@ def write_kafka(envelopes: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-def run_stream(query_writer, name: str) -> list[dict]:
+def start_stream(spark: SparkSession, query_writer, name: str) -> StreamingQuery:
+    """Start a stream over what is available now, its state in two partitions for each core, or fewer if the session says so.
+
+    Each micro-batch writes files for every partition of the state, and every task reports on all of them to the driver, so
+    with many partitions small micro-batches would do little else. A stream keeps the number that it first started with.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        return query_writer.trigger(availableNow=True).queryName(name).start()
+    finally:
+        spark.conf.set(partitions, before)
+
+
+def run_stream(spark: SparkSession, query_writer, name: str) -> list[dict]:
     """Run a stream over what is available now and return the progress report of every micro-batch.
 
     A query remembers only its latest reports, so they are gathered while it runs.
     """
-    q = query_writer.trigger(availableNow=True).queryName(name).start()
+    q = start_stream(spark, query_writer, name)
     reports = {}
     done = False
     while not done:
@@ -127,7 +143,7 @@ def metric_source(spark: SparkSession, base: str, output: str | None = None,
     lines = metric_lines_stream(spark, base).select(
         F.col("line").alias("value"), "received_at", "path", "line_no"
     )
-    run_stream(lines.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint),
+    run_stream(spark, lines.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint),
          "metric_source")
     return spark.read.schema(lines.schema).parquet(output)
 
@@ -252,7 +268,7 @@ class ProgressiveSink(RollupSink):
         steps = [
             _merge(changed, ten, *ten_at),
             _merge(base, hour, *hour_at).where(is_open & (F.col("window_end") <= now)),
-            _merge(base, day, *day_at).join(running, ["tag", "window_start"], "left_semi").select(*SUMMARY_COLUMNS),
+            _merge(base, day, *day_at).join(running.hint("merge"), ["tag", "window_start"], "left_semi").select(*SUMMARY_COLUMNS),
         ]
         emitted = [rows.withColumn("step", F.lit(i)) for i, rows in enumerate(steps, 1)]
         emitted[0].unionByName(emitted[1]).unionByName(emitted[2]).write.mode("overwrite").parquet(
@@ -273,9 +289,9 @@ def run_rollup(
     base_size = next(iter(grains.values()))[0]
     summaries = base_summaries(decoded.rows, base_size)
     writer = summaries.writeStream.outputMode("update").foreachBatch(sink(root, grains, publish))
-    progress = run_stream(writer.option("checkpointLocation", os.path.join(checkpoint, "rollup")), "metric_rollup")
+    progress = run_stream(spark, writer.option("checkpointLocation", os.path.join(checkpoint, "rollup")), "metric_rollup")
     rejects = decoded.rejects.writeStream.format("parquet").option("path", os.path.join(root, "rejects"))
-    run_stream(rejects.option("checkpointLocation", os.path.join(checkpoint, "rejects")), "metric_rejects")
+    run_stream(spark, rejects.option("checkpointLocation", os.path.join(checkpoint, "rejects")), "metric_rejects")
     late = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p["stateOperators"])) for p in progress]
     if late:
         report = spark.createDataFrame(late, "batch bigint, dropped bigint")

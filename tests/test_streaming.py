@@ -92,6 +92,28 @@ def test_progressive_results_emit_each_closed_hour_once(spark, sf):
     assert {tuple(r) for r in got.select("step", "grain").distinct().collect()} == {(1, "10min"), (2, "hour"), (3, "day")}
 
 
+def test_state_has_few_partitions_for_the_cores(spark, sf):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    try:
+        sums = J.base_summaries(m.decode_metrics(J.metric_lines_stream(spark, sf)).rows, "10 minutes")
+        writer = sums.writeStream.outputMode("update").format("noop").option("checkpointLocation", tempfile.mkdtemp())
+        reports = J.run_stream(spark, writer, "few_partitions")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in reports} == {2 * spark.sparkContext.defaultParallelism}
+
+
+def test_summaries_merge_without_a_broadcast(spark):
+    at = "timestamp'2024-01-01'"
+    rows = [f"(1, {at}, 1D, 5D, 9D, 3L, array('a', 'b'))", f"(1, {at}, 0D, 2D, 2D, 2L, array('b'))", f"(1, {at}, 3D, 3D, 3D, 1L, null)"]
+    names = "tag, window_start, min_value, max_value, sum_value, n, devices"
+    merged = m.merge_summaries([spark.sql(f"select * from values {row} as t({names})") for row in rows])
+    assert [tuple(r)[2:] for r in merged.collect()] == [(0.0, 5.0, 14.0, 6, 2)]
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_n_stream_equals_batch_on_one_batch(spark, sf):
     from cellframe.plans import metrics as mp
 
