@@ -186,9 +186,14 @@ def _merge(base: DataFrame, grain: str, size: str, offset: str | None) -> DataFr
 
 
 class RollupSink:
-    """``foreachBatch`` target: store changed base windows, then replace the days they touch in each grain's outputs."""
+    """``foreachBatch`` target: store changed base windows, then replace the days they touch in each grain's outputs.
 
-    def __init__(self, root: str, grains: dict[str, tuple[str, str | None]], publish: bool):
+    A stream's own session has adaptive execution off, so only the stateful aggregation runs in it. What is stored is read
+    in ``spark``, where tasks follow the size of the data.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grains: dict[str, tuple[str, str | None]], publish: bool):
+        self.spark = spark
         self.root = root
         self.grains = grains
         self.publish = publish
@@ -204,15 +209,15 @@ class RollupSink:
         base = self.latest_base(changed, touched)
         for grain, (size, offset) in self.grains.items():
             start = F.to_date(_grain_window("window_start", size, offset).start)
-            days = changed.select(start.alias("day")).distinct()
-            self.replace_days(days, _merge(base.withColumn("day", start).join(days, "day", "left_semi"), grain, size, offset), grain)
+            days = [row.day for row in changed.select(start.alias("day")).distinct().collect()]
+            self.replace_days(days, _merge(base.withColumn("day", start).where(F.col("day").isin(days)), grain, size, offset), grain)
 
     def store_changed(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's base windows as stored, so that the stateful aggregation is not run again."""
         folder = self.path("changed", f"batch={batch_id}")
         rows = batch.withColumn("day", F.to_date("window_start"))
         rows.write.mode("overwrite").parquet(folder)
-        changed = batch.sparkSession.read.schema(rows.schema).parquet(folder)
+        changed = self.spark.read.schema(rows.schema).parquet(folder)
         overwrite_partitions(changed.withColumn("batch", F.lit(batch_id).cast("bigint")), self.path("base"), ["day", "batch"])
         return changed
 
@@ -220,18 +225,18 @@ class RollupSink:
         """The latest version of each base window of these days and the ones beside them; no other folders are listed."""
         near = sorted({str(day + timedelta(days=n)) for day in days for n in (-1, 0, 1)})
         schema = StructType([*changed.drop("day").schema, StructField("day", DateType()), StructField("batch", LongType())])
-        reader = changed.sparkSession.read.schema(schema).option("basePath", self.path("base"))
+        reader = self.spark.read.schema(schema).option("basePath", self.path("base"))
         versions = reader.parquet(self.path("base", f"day={{{','.join(near)}}}"))
         return latest_per_key(versions.drop("day"), ["tag", "window_start"])
 
-    def replace_days(self, days: DataFrame, rows: DataFrame, grain: str) -> None:
+    def replace_days(self, days: list[date], rows: DataFrame, grain: str) -> None:
         """Put all summaries of some days in place, and the records and envelopes made from them."""
         target = self.path("summaries", f"grain={grain}")
         dated = rows.withColumn("day", F.to_date("window_start"))
         overwrite_partitions(dated.drop("grain"), target, ["day"])
         if self.publish:
             time_type = m.RECORD_CODES[grain][0]
-            stored = rows.sparkSession.read.schema(dated.drop("grain").schema).parquet(target).join(days, "day", "left_semi")
+            stored = self.spark.read.schema(dated.drop("grain").schema).parquet(target).where(F.col("day").isin(days))
             records = m.metric_records(stored.withColumn("grain", F.lit(grain)))
             day = F.to_date(F.timestamp_millis("f_time"))
             for name, published in {"records": records, "envelopes": m.metric_envelopes(records)}.items():
@@ -250,15 +255,14 @@ class ProgressiveSink(RollupSink):
     """
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         reached = lambda number: self.path("reached", f"batch={number}")
         # event time that earlier batches reached, to the base window; hours end where base windows start
-        before = spark.read.schema("until timestamp").parquet(reached(batch_id - 1)).first().until if batch_id else None
+        before = self.spark.read.schema("until timestamp").parquet(reached(batch_id - 1)).first().until if batch_id else None
         is_open = F.col("window_end") > before if before else F.lit(True)
         changed = self.store_changed(batch.where(is_open), batch_id)
         now = changed.agg(F.max("window_start")).first()[0]
         until = max(filter(None, (before, now)), default=None)
-        spark.createDataFrame([(until,)], "until timestamp").coalesce(1).write.mode("overwrite").parquet(reached(batch_id))
+        self.spark.createDataFrame([(until,)], "until timestamp").coalesce(1).write.mode("overwrite").parquet(reached(batch_id))
         if now is None:
             return
         touched = {row.day for row in changed.select("day").distinct().collect()}
@@ -288,7 +292,7 @@ def run_rollup(
     decoded = m.decode_metrics(lines)
     base_size = next(iter(grains.values()))[0]
     summaries = base_summaries(decoded.rows, base_size)
-    writer = summaries.writeStream.outputMode("update").foreachBatch(sink(root, grains, publish))
+    writer = summaries.writeStream.outputMode("update").foreachBatch(sink(spark, root, grains, publish))
     progress = run_stream(spark, writer.option("checkpointLocation", os.path.join(checkpoint, "rollup")), "metric_rollup")
     rejects = decoded.rejects.writeStream.format("parquet").option("path", os.path.join(root, "rejects"))
     run_stream(spark, rejects.option("checkpointLocation", os.path.join(checkpoint, "rejects")), "metric_rejects")

@@ -114,6 +114,16 @@ def test_summaries_merge_without_a_broadcast(spark):
     assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_windows_are_read_in_the_given_session(spark, scratch_dir):
+    stream = spark.newSession()  # a stream's own session has adaptive execution off
+    stream.conf.set("spark.sql.adaptive.enabled", "false")
+    batch = stream.sql("select 1 as tag, timestamp'2024-01-01' as window_start, array('a') as devices")
+    sink = J.RollupSink(spark, scratch_dir, J.V2_GRAINS, publish=False)
+    changed = sink.store_changed(batch, 0)
+    for rows in (changed, sink.latest_base(changed, {r.day for r in changed.collect()})):
+        assert rows.count() == 1 and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_every_n_stream_equals_batch_on_one_batch(spark, sf):
     from cellframe.plans import metrics as mp
 
